@@ -22,12 +22,12 @@ def _table_counts(df: DataFrame, with_label: bool) -> DataFrame:
 
 def intake_validation(train: DataFrame, test: DataFrame) -> DataFrame:
     """(table_name, check_name, failures, passed) for both application tables."""
-    both = (train.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-            .join(test.select(KEY).where(F.col(KEY).isNotNull()).distinct(), KEY, "left_semi")
-            .agg(F.count(F.lit(1)).alias("keys_in_both")))
+    in_both = (train.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+               .join(test.select(KEY).where(F.col(KEY).isNotNull()).distinct(), KEY, "left_semi")
+               .count())
     parts = []
     for name, df, labelled in (("application_train", train, True), ("application_test", test, False)):
-        counts = _table_counts(df, labelled).crossJoin(both)  # two one-row aggregates
+        counts = _table_counts(df, labelled).withColumn("keys_in_both", F.lit(in_both).cast("bigint"))
         parts.append(counts.select(F.lit(name).alias("table_name"), F.explode(F.array(*[
             F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("failures"))
             for c in CHECKS])).alias("_e")))
