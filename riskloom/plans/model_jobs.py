@@ -214,3 +214,47 @@ def default_model_scoring_export(spark: SparkSession, data_dir: str,
 
 def load_saved_preparation(path: str) -> prep.FeaturePreparation:
     return prep.FeaturePreparation.from_json(sinks.read_text(os.path.join(path, "preparation.json")))
+
+
+# ---------------------------------------------------------------- explanations
+
+SAMPLE_SIZE = 1000
+REASONS_PER_APPLICANT = 4
+
+
+def _ensemble(spark, model, n_features):
+    from riskloom.operators import explain
+    return explain.load_boosted_trees(spark, model, scratch_path(spark, "boosted-trees"), n_features)
+
+
+def _holdout_attributions(spark: SparkSession, data_dir: str, setting=None) -> DataFrame:
+    from riskloom.operators import explain
+    h = HoldoutModel(spark, data_dir, setting)
+    sample = sampling.sample_rows(h.holdout, KEY, SAMPLE_SIZE, SEED)
+    ens = _ensemble(spark, h.model, len(h.inputs.feature_cols))
+    return explain.attributions(sample, KEY, h.inputs.feature_cols, h.inputs.preparation.feature_names, ens)
+
+
+def feature_attributions(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None) -> DataFrame:
+    """Exact tree Shapley contributions to the log-odds for 1,000 sampled holdout applicants."""
+    return _holdout_attributions(spark, data_dir, setting)
+
+
+def attribution_summary(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None) -> DataFrame:
+    """The 20 features with the largest mean absolute contribution and their direction."""
+    from riskloom.operators import explain
+    attr = _holdout_attributions(spark, data_dir, setting).persist(StorageLevel.MEMORY_AND_DISK)
+    return explain.attribution_summary(attr, 20)
+
+
+def adverse_action_reasons(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None) -> DataFrame:
+    """Readable decline reasons for test applicants scored at or above 0.15 by the exported model."""
+    from riskloom.operators import explain
+    inputs = ModelInputs(spark, data_dir, with_test=True)
+    model = fit_default_model(inputs, setting)
+    scored = mdl.default_probability(model.transform(inputs.test))
+    declined = scored.where(F.col("score") >= F.lit(APPROVAL_THRESHOLD))
+    ens = _ensemble(spark, model, len(inputs.feature_cols))
+    attr = explain.attributions(declined, KEY, inputs.feature_cols, inputs.preparation.feature_names, ens)
+    reasons = read_table(spark, data_dir, "reason_codes")
+    return explain.adverse_action_reasons(attr, reasons, KEY, REASONS_PER_APPLICANT)

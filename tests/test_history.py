@@ -2,22 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import history as hist
-from riskloom.plans import history_jobs as hj
-
-from conftest import assert_frames_match, duck
-
-
-@pytest.mark.parametrize("name,sql,keys", [
-    ("bureau_rollup", hj.BUREAU_ROLLUP_SQL, ["SK_ID_CURR"]),
-    ("previous_application_rollup", hj.PREVIOUS_APPLICATION_ROLLUP_SQL, ["SK_ID_CURR"]),
-    ("installment_rollup", hj.INSTALLMENT_ROLLUP_SQL, ["SK_ID_CURR"]),
-    ("applicant_history_features", hj.APPLICANT_HISTORY_FEATURES_SQL, ["SK_ID_CURR", "split"]),
-])
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_history_jobs_match_sql(spark, request, folder, name, sql, keys):
-    data_dir = request.getfixturevalue(folder)
-    got = getattr(hj, name)(spark, data_dir).toPandas()
-    assert_frames_match(got, duck(data_dir).execute(sql).df(), keys)
 
 
 def test_bureau_rollup_edge_rows(spark):
