@@ -121,3 +121,26 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         else:
             cols.append(F.trim(cleaned).try_cast(f.dataType).alias(f.name))
     return nan_to_null(raw.select(*cols))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a table with its declared schema, NaN turned to NULL.
+
+    ``path`` is a folder of Parquet files, or a single Parquet file, which is
+    then picked out of its folder by name.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if not is_directory(spark, path):
+        folder, file_name = os.path.split(path.rstrip("/"))
+        reader = reader.option("pathGlobFilter", file_name)
+        path = folder
+    return nan_to_null(reader.parquet(path))
