@@ -8,14 +8,14 @@ in its final merge.  It works in three passes:
 
 1. an approximate quantile sketch (``percentile_approx``) per group brackets
    each wanted rank in a narrow value interval;
-2. one pass counts the values below and inside each bracket;
-3. only the values inside the brackets (a small fraction of the data) are
-   counted per distinct value and ranked with a window, which picks the exact
+2. a second pass counts the values below each bracket and, in the same
+   shuffle, counts the values inside it per distinct value (a small fraction
+   of the data); a window over those distinct values then picks the exact
    order statistics.
 
 A bracket that fails to contain its rank (the sketch's error bound makes this
-unexpected) falls back to the whole value range for that group, which is still
-exact, only slower.
+unexpected) is recomputed over the whole value range for that group, which is
+still exact, only slower.
 """
 
 from __future__ import annotations
@@ -89,49 +89,50 @@ def _result_schema(df: DataFrame, g: list[str]) -> T.StructType:
         T.StructField("quantile", T.DoubleType())])
 
 
-def _select_ranks(data: DataFrame, brackets: DataFrame, g: list[str]) -> DataFrame:
+def _ranks_within(data: DataFrame, brackets: DataFrame, g: list[str]) -> DataFrame:
+    """One pass: per (group, probability) the count below the bracket and the
+    in-bracket values counted per distinct value, ranked by a running sum."""
     # The bracket table has one row per group and probability; its size was
     # collected above, so broadcasting it is safe.
-    b = F.broadcast(brackets)
-    joined = data.join(b, g)
-    in_lo = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
-    in_hi = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
-    below = (joined.groupBy(*g, "_pi")
-             .agg(F.count_if(~in_lo).alias("_below"), F.count_if(in_lo & in_hi).alias("_inside")))
-    checked = (brackets.join(below, g + ["_pi"], "left")
-               .fillna(0, subset=["_below", "_inside"]))
-    need_hi = F.least(F.col("_k") + 1, F.col("n"))
-    ok = (F.col("_below") < F.col("_k")) & (need_hi <= F.col("_below") + F.col("_inside"))
-    checked = checked.withColumn("_ok", ok).cache()
-    if checked.where(~F.col("_ok")).limit(1).count() > 0:
-        # Widen the brackets that missed their ranks to the whole range.
-        widened = checked.select(
-            *g, "_pi", "prob", "n", "_k", "_frac",
-            F.when(F.col("_ok"), F.col("_lo")).alias("_lo"),
-            F.when(F.col("_ok"), F.col("_hi")).alias("_hi"),
-            F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"))
-    else:
-        widened = checked.select(*g, "_pi", "prob", "n", "_k", "_frac", "_lo", "_hi", "_below")
-    wb = F.broadcast(widened)
-    joined = data.join(wb, g)
+    joined = data.join(F.broadcast(brackets), g)
     in_lo = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
     in_hi = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
-    distinct_counts = (joined.where(in_lo & in_hi)
-                       .groupBy(*g, "_pi", "_v", "_below", "_k", "_frac", "prob", "n")
-                       .agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*g, "_pi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = distinct_counts.withColumn("_cum", F.sum("_c").over(w) + F.col("_below"))
-    # The value at rank r is the smallest value whose cumulative count reaches r.
+    inside = in_lo & in_hi
+    counted = (joined.withColumn("_key", F.when(inside, F.col("_v")))
+               .groupBy(*g, "_pi", "prob", "n", "_k", "_frac", "_key")
+               .agg(F.count(F.lit(1)).alias("_c"), F.count_if(~in_lo).alias("_cb")))
+    group = Window.partitionBy(*g, "_pi")
+    ordered = group.orderBy(F.col("_key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counted.withColumn("_below", F.sum("_cb").over(group))
+              .withColumn("_inside", F.sum(F.when(F.col("_key").isNotNull(), F.col("_c")).otherwise(0)).over(group))
+              .withColumn("_cum", F.sum(F.when(F.col("_key").isNotNull(), F.col("_c")).otherwise(0)).over(ordered)
+                          + F.col("_below")))
     k1 = F.col("_k")
     k2 = F.least(F.col("_k") + 1, F.col("n"))
-    picked = ranked.groupBy(*g, "_pi", "prob", "n", "_frac").agg(
-        F.min(F.when(F.col("_cum") >= k1, F.col("_v"))).alias("_v1"),
-        F.min(F.when(F.col("_cum") >= k2, F.col("_v"))).alias("_v2"))
+    live = F.col("_key").isNotNull()
+    return ranked.groupBy(*g, "_pi", "prob", "n", "_frac").agg(
+        F.first("_below").alias("_below"), F.first("_inside").alias("_inside"),
+        F.min(F.when(live & (F.col("_cum") >= k1), F.col("_key"))).alias("_v1"),
+        F.min(F.when(live & (F.col("_cum") >= k2), F.col("_key"))).alias("_v2"))
+
+
+def _select_ranks(data: DataFrame, brackets: DataFrame, g: list[str]) -> DataFrame:
+    picked = _ranks_within(data, brackets, g).cache()
+    need_hi = F.least(F.col("_k2"), F.col("n"))
+    ok = ((F.col("_below") < F.col("_k1")) & (need_hi <= F.col("_below") + F.col("_inside"))
+          & F.col("_v1").isNotNull() & F.col("_v2").isNotNull())
+    ks = brackets.select(*g, "_pi", F.col("_k").alias("_k1"), (F.col("_k") + 1).alias("_k2"))
+    checked = picked.join(F.broadcast(ks), g + ["_pi"]).withColumn("_ok", ok)
+    good = checked.where(F.col("_ok"))
+    missed = checked.where(~F.col("_ok")).select(*g, "_pi")
+    if missed.limit(1).count() > 0:
+        # Widen the brackets that missed their ranks to the whole value range.
+        wide = (brackets.join(F.broadcast(missed), g + ["_pi"], "left_semi")
+                .withColumn("_lo", F.lit(None).cast("double")).withColumn("_hi", F.lit(None).cast("double")))
+        good = good.select(*picked.columns).unionByName(_ranks_within(data, wide, g))
     value = F.when(F.col("_frac") == 0, F.col("_v1")).otherwise(
         F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1")))
-    out = picked.select(*g, "prob", "n", value.alias("quantile"))
-    checked.unpersist()
-    return out
+    return good.select(*g, "prob", "n", value.alias("quantile"))
 
 
 def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:

@@ -170,8 +170,11 @@ class FeaturePreparation:
         return feat.financial_ratios(feat.age_features(out))
 
     def fit(self, train: DataFrame, rollups: DataFrame) -> "FeaturePreparation":
-        self.employment.fit(train)
-        self.external.fit(train)
+        # Employment and external-score medians come from one pass over train.
+        first = stats.column_medians(feat.EmploymentFeatures._blank(train),
+                                     ["EMPLOYMENT_YEARS", *self.external.columns])
+        self.employment.median_years = first["EMPLOYMENT_YEARS"]
+        self.external.medians = {c: first[c] for c in self.external.columns}
         engineered = self._engineered(train).cache()
         candidates = [c for c in engineered.columns if c not in (KEY, LABEL)]
         self.dropped = sparse_columns(engineered, SPARSE_LIMIT, candidates)

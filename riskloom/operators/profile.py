@@ -7,12 +7,10 @@ a result that has one row per column or per class.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions import stats
+from riskloom.functions import pairwise, stats
 from riskloom.operators import prepare as prep
 
 LABEL = "TARGET"
@@ -132,23 +130,9 @@ def approx_box_stats(df: DataFrame, value: str = "EXT_SOURCE_3", label: str = LA
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every unordered pair, each over the rows where both are present.
 
-    All pairs are aggregated in a single pass over the table; the result has
-    one row per pair.
+    One scan: each batch is reduced to per-pair sums (see ``functions.pairwise``).
     """
-    cols = sorted(columns)
-    pairs = list(combinations(cols, 2))
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "column_a string, column_b string, pair_rows bigint, r double")
-    d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{i}"), stats.pearson(a, b).alias(f"r{i}")]
-    wide = d.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                 F.col(f"n{i}").alias("pair_rows"), F.col(f"r{i}").alias("r"))
-        for i, (a, b) in enumerate(pairs)])).alias("_e"))
-    return long.select("_e.column_a", "_e.column_b", "_e.pair_rows", "_e.r")
+    return pairwise.pairwise_correlations(df, columns)
 
 
 def target_correlation(df: DataFrame, columns: list[str], label: str = LABEL) -> DataFrame:

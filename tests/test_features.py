@@ -100,3 +100,14 @@ def test_test_rows_never_change_fitted_state(spark, sf0001):
     b = prep.FeaturePreparation().fit(t["application_train"], rollups)
     assert a.to_json() == b.to_json()
     assert all(m is None or not math.isnan(m) for m in a.medians.values())
+
+
+def test_quantile_bracket_that_misses_is_widened(spark):
+    from riskloom.functions.stats import _select_ranks
+    data = spark.createDataFrame([(0, float(v)) for v in range(1, 101)], "_g int, _v double")
+    # A deliberately wrong bracket around the median of 1..100 (50.5).
+    brackets = spark.createDataFrame([(0, 0, 0.5, 100, 50, 0.5, 80.0, 90.0)],
+                                     "_g int, _pi int, prob double, n bigint, _k bigint, _frac double, "
+                                     "_lo double, _hi double")
+    got = _select_ranks(data, brackets, ["_g"]).collect()
+    assert len(got) == 1 and got[0]["quantile"] == 50.5
