@@ -18,6 +18,7 @@ from riskloom.functions.columns import EXTERNAL_SCORES
 from riskloom.operators import features as feat
 from riskloom.operators import history as hist
 from riskloom.operators import prepare as prep
+from riskloom.operators import validation
 from riskloom.session import scratch_path
 from riskloom.sources import sinks
 from riskloom.sources.tables import TABLE_SCHEMAS, read_table
@@ -293,11 +294,14 @@ def fit_preparation(train: DataFrame, rollups: DataFrame) -> prep.FeaturePrepara
 def prepared_tables(spark: SparkSession, data_dir: str):
     """Fit the preparation on train and return (preparation, train wide, test wide).
 
-    The rollups are computed once and shared by both tables.
+    The intake checks run first and stop the preparation on missing or
+    repeated keys, keys in both tables or unusable labels.  The rollups are
+    computed once and shared by both tables.
     """
     t = {n: read_table(spark, data_dir, n) for n in
          ("application_train", "application_test", "bureau", "previous_application",
           "installments_payments")}
+    validation.require_valid_applications(t["application_train"], t["application_test"])
     rollups = hist.history_rollups(t["bureau"], t["previous_application"], t["installments_payments"])
     rollups = rollups.persist()
     preparation = fit_preparation(t["application_train"], rollups)
