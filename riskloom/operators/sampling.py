@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 MAX_CLASSES = 1000
 _ROWS_PER_BUCKET = 200_000
+# Upper bound on rows of the (class, bucket) offsets table, which is broadcast.
+MAX_OFFSET_ROWS = 1 << 17
 
 
 def seeded_hash(key, seed: int) -> F.Column:
@@ -33,23 +35,26 @@ def class_sizes(df: DataFrame, label: str) -> dict:
     return {r[label]: r["n"] for r in rows}
 
 
-def _bucket_bits(n: int) -> int:
+def _bucket_bits(n: int, classes: int = 1) -> int:
+    """Hash bits per class bucket: about 200,000 rows per bucket, and at most
+    MAX_OFFSET_ROWS (class, bucket) pairs in total."""
     if n <= _ROWS_PER_BUCKET:
         return 0
-    return min(20, int(math.ceil(math.log2(n / _ROWS_PER_BUCKET))))
+    cap = max(0, int(math.log2(MAX_OFFSET_ROWS)) - int(math.ceil(math.log2(max(1, classes)))))
+    return min(cap, int(math.ceil(math.log2(n / _ROWS_PER_BUCKET))))
 
 
 def class_ranks(df: DataFrame, label: str, key: str, seed: int, sizes: dict | None = None) -> DataFrame:
     """Add ``_rank``: the 0-based position of each row within its class in seeded hash order."""
     sizes = sizes if sizes is not None else class_sizes(df, label)
-    bits = _bucket_bits(max(sizes.values(), default=0))
+    bits = _bucket_bits(max(sizes.values(), default=0), len(sizes))
     h = seeded_hash(key, seed)
     hashed = df.withColumn("_h", h).withColumn(
         "_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long"))
     per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(label, "_b", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
-    # At most MAX_CLASSES x 2^bits rows, so the offsets are broadcast.
+    # At most MAX_OFFSET_ROWS rows by the choice of bits, so the offsets are broadcast.
     joined = hashed.join(F.broadcast(offsets), [label, "_b"])
     inner = Window.partitionBy(label, "_b").orderBy("_h", key)
     ranked = joined.withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1)
@@ -125,6 +130,10 @@ def balanced_class_weights(df: DataFrame, label: str) -> DataFrame:
 
 
 def with_class_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
-    """Attach each row's balancing weight (the weight table has one row per class)."""
-    weights = balanced_class_weights(df, label).select(label, F.col("weight").alias(weight_col))
-    return df.join(F.broadcast(weights), label)
+    """Attach each row's balancing weight n / (classes x class size) as a literal per class."""
+    sizes = {c: n for c, n in class_sizes(df.where(F.col(label).isNotNull()), label).items()}
+    total, k = sum(sizes.values()), len(sizes)
+    weight = F.lit(None).cast("double")
+    for c, n in sizes.items():
+        weight = F.when(F.col(label) == F.lit(c), F.lit(total / (k * n))).otherwise(weight)
+    return df.where(F.col(label).isNotNull()).withColumn(weight_col, weight)

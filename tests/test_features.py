@@ -111,3 +111,17 @@ def test_quantile_bracket_that_misses_is_widened(spark):
                                      "_lo double, _hi double")
     got = _select_ranks(data, brackets, ["_g"]).collect()
     assert len(got) == 1 and got[0]["quantile"] == 50.5
+
+
+def test_csv_reader_nulls_pandas_tokens_and_keeps_xna(spark, tmp_path):
+    from pyspark.sql import types as T
+    from riskloom.sources.tables import read_csv_table
+    path = tmp_path / "apps.csv"
+    # Made-up rows for the test, with the text forms of missing values a CSV export holds.
+    path.write_text("SK_ID_CURR,CODE_GENDER,AMT_CREDIT\n1,XNA,100.5\n2,NA,N/A\n3,F,abc\n4,,nan\n")
+    schema = T.StructType([T.StructField("SK_ID_CURR", T.LongType()), T.StructField("CODE_GENDER", T.StringType()),
+                           T.StructField("AMT_CREDIT", T.DoubleType())])
+    rows = {r["SK_ID_CURR"]: r for r in read_csv_table(spark, str(path), schema).collect()}
+    assert rows[1]["CODE_GENDER"] == "XNA" and rows[1]["AMT_CREDIT"] == 100.5
+    assert rows[2]["CODE_GENDER"] is None and rows[2]["AMT_CREDIT"] is None
+    assert rows[3]["AMT_CREDIT"] is None and rows[4]["AMT_CREDIT"] is None

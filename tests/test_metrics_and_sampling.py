@@ -85,3 +85,16 @@ def test_largest_remainder_quotas():
 def test_balanced_weights(spark):
     rows = {r["y"]: r["weight"] for r in sampling.balanced_class_weights(_labels(spark), "y").collect()}
     assert rows[0] == pytest.approx(100 / 180) and rows[1] == pytest.approx(5.0)
+
+
+def test_row_weights_balance_the_classes(spark):
+    weighted = sampling.with_class_weights(_labels(spark), "y")
+    sums = {r["y"]: r["w"] for r in weighted.groupBy("y").agg(F.sum("weight").alias("w")).collect()}
+    assert sums[0] == pytest.approx(50.0) and sums[1] == pytest.approx(50.0)
+
+
+def test_bucket_bits_keep_offsets_bounded():
+    assert sampling._bucket_bits(10, 2) == 0
+    for n, classes in ((10**10, 2), (10**12, 1000)):
+        bits = sampling._bucket_bits(n, classes)
+        assert classes * (1 << bits) <= sampling.MAX_OFFSET_ROWS
