@@ -131,6 +131,36 @@ def mode_values(train: DataFrame, columns: list[str]) -> dict[str, str | None]:
     return {c: got.get(c) for c in columns}
 
 
+def coerce_numeric(df: DataFrame, columns: list[str] | None = None, fill_value: float = 0.0) -> DataFrame:
+    """Make every listed column (all by default) a double; unparsable, NaN or
+    missing values become ``fill_value``.  For scoring frames of unknown origin."""
+    columns = list(columns if columns is not None else df.columns)
+    return df.withColumns({c: F.coalesce(F.nanvl(F.col(f"`{c}`").try_cast("double"), F.lit(fill_value)),
+                                         F.lit(fill_value)) for c in columns})
+
+
+def align_columns(df: DataFrame, columns: list[str], types: dict[str, T.DataType] | None = None,
+                  fill_value=0, keep=(KEY,)) -> DataFrame:
+    """Give ``df`` exactly the fitted ``columns`` in their order, after any ``keep`` columns present.
+
+    Columns the frame lacks are added as ``fill_value`` (cast to the fitted
+    type when ``types`` gives one); columns not in the list are dropped.
+    Existing values, missing ones included, are left as they are.  A pure
+    projection: no rows move.
+    """
+    types = types or {}
+    present = set(df.columns)
+    lead = [c for c in keep if c in present and c not in columns]
+    out = []
+    for c in columns:
+        if c in present:
+            out.append(F.col(f"`{c}`"))
+        else:
+            value = F.lit(fill_value)
+            out.append((value.cast(types[c]) if c in types else value).alias(c))
+    return df.select(*[F.col(c) for c in lead], *out)
+
+
 def safe_column_names(names: list[str]) -> list[str]:
     """Column names usable in any Spark plan or Parquet file, unique ignoring case.
 

@@ -125,3 +125,20 @@ def test_csv_reader_nulls_pandas_tokens_and_keeps_xna(spark, tmp_path):
     assert rows[1]["CODE_GENDER"] == "XNA" and rows[1]["AMT_CREDIT"] == 100.5
     assert rows[2]["CODE_GENDER"] is None and rows[2]["AMT_CREDIT"] is None
     assert rows[3]["AMT_CREDIT"] is None and rows[4]["AMT_CREDIT"] is None
+
+
+def test_coerce_numeric_turns_bad_and_missing_values_into_zero(spark):
+    df = spark.createDataFrame([("1.5", 2, float("nan")), ("abc", None, 3.0), (None, 7, None)],
+                               "a string, b int, c double")
+    rows = prep.coerce_numeric(df).collect()
+    assert [tuple(r) for r in rows] == [(1.5, 2.0, 0.0), (0.0, 0.0, 3.0), (0.0, 7.0, 0.0)]
+    assert all(f.dataType.typeName() == "double" for f in prep.coerce_numeric(df).schema.fields)
+
+
+def test_align_columns_matches_the_fitted_list(spark):
+    from pyspark.sql import types as T
+    test = spark.createDataFrame([(1, 1.0, None, 9)], "SK_ID_CURR long, a double, c double, extra int")
+    out = prep.align_columns(test, ["a", "b", "c"], {"b": T.DoubleType()})
+    assert out.columns == ["SK_ID_CURR", "a", "b", "c"]
+    assert tuple(out.collect()[0]) == (1, 1.0, 0.0, None)
+    assert out.schema["b"].dataType == T.DoubleType()
