@@ -10,9 +10,10 @@ thread pool so the cluster runs them side by side.
 from __future__ import annotations
 
 import itertools
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -45,6 +46,13 @@ class BoostingSetting:
     min_leaf_rows: int = 1
     min_split_rows: int | None = None
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "BoostingSetting":
+        return cls(**json.loads(text))
+
     def learner(self) -> GBTClassifier:
         return GBTClassifier(featuresCol="features", labelCol="label", maxIter=self.n_trees,
                              maxDepth=self.max_depth, stepSize=self.learning_rate,

@@ -136,9 +136,32 @@ def search_boosting(inputs: ModelInputs) -> mdl.SearchResult:
     return mdl.randomized_search(folds, mdl.draw_settings(SEARCH_TRIALS, SEED), "fold", FOLDS)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty tried boosting settings with their mean fold AUC; the best one flagged."""
+BEST_SETTING_FILE = "best_setting.json"
+
+
+def save_best_setting(setting: mdl.BoostingSetting, out_dir: str) -> str:
+    """Write the chosen setting as ``best_setting.json`` under ``out_dir``; returns the file path."""
+    path = os.path.join(out_dir, BEST_SETTING_FILE)
+    sinks.write_text(path, setting.to_json())
+    return path
+
+
+def load_best_setting(out_dir: str) -> mdl.BoostingSetting:
+    """The setting saved by ``hyperparameter_search(..., out_dir=...)``, to pass to the tuned jobs."""
+    return mdl.BoostingSetting.from_json(sinks.read_text(os.path.join(out_dir, BEST_SETTING_FILE)))
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The twenty tried boosting settings with their mean fold AUC; the best one flagged.
+
+    With ``out_dir`` the best setting is also saved there, so the tuned jobs
+    (holdout check, audits, explanations, export) can be given it with
+    ``load_best_setting``; without a supplied setting they use 50 trees of
+    depth 3 at rate 0.1.
+    """
     result = search_boosting(ModelInputs(spark, data_dir))
+    if out_dir is not None:
+        save_best_setting(result.best, out_dir)
     best_trial = max(result.trials, key=lambda t: (t[2] if t[2] is not None else -1.0, -t[0]))[0]
     rows = [(t, s.n_trees, s.learning_rate, s.max_depth, s.min_leaf_rows, s.min_split_rows, auc, t == best_trial)
             for t, s, auc in result.trials]

@@ -68,3 +68,16 @@ def test_tuned_boosting_beats_chance_on_the_larger_tables(spark, data_root):
     assert row["auc"] >= 0.6
     train_rows = read_table(spark, data_dir, "application_train").count()
     assert row["holdout_rows"] == int(np.ceil(0.2 * train_rows))
+
+
+def test_search_draws_distinct_grid_settings_and_saves_the_best(spark, tmp_path):
+    from riskloom.operators import models as mdl
+    from riskloom.plans import model_jobs
+    grid = mdl.boosting_grid()
+    drawn = mdl.draw_settings(20, 42)
+    assert len(grid) == 480 and len(set(drawn)) == 20 and all(s in grid for s in drawn)
+    assert drawn == mdl.draw_settings(20, 42)
+    result = mdl.SearchResult([(1, drawn[0], 0.7), (2, drawn[1], 0.75), (3, drawn[2], 0.75)])
+    assert result.best == drawn[1]
+    model_jobs.save_best_setting(result.best, str(tmp_path))
+    assert model_jobs.load_best_setting(str(tmp_path)) == drawn[1]
