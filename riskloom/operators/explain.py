@@ -207,3 +207,27 @@ def adverse_action_reasons(attr: DataFrame, reasons: DataFrame, key: str = "SK_I
     ranked = distinct.withColumn("reason_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     return ranked.where(F.col("reason_rank") <= max_reasons).select(
         key, F.col("reason_rank").cast("int"), "reason_code", "feature", "contribution", "reason_text")
+
+
+def reason_coverage(given: DataFrame, declined: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
+    """Audit of decline reasons: one row per reason text given to at least one applicant.
+
+    ``given`` is the output of ``adverse_action_reasons``, ``declined`` the
+    declined applicants (one row per key).  Each row carries the applicants
+    given that text, their share of all declined applicants, and two totals
+    repeated on every row: declined applicants and the share of them who got
+    at least one reason.  The totals are two scalars, fetched as one row.
+    """
+    totals = declined.agg(F.count_distinct(key).alias("declined")).collect()[0]
+    covered = given.agg(F.count_distinct(key).alias("covered")).collect()[0]
+    n_declined, n_covered = totals["declined"], covered["covered"]
+    share = (n_covered / n_declined) if n_declined else None
+    # A text is given to an applicant at most once, so rows count applicants.
+    per_text = given.groupBy("reason_text").agg(
+        F.count(F.lit(1)).alias("applicants"), F.min("reason_code").alias("first_reason_code"),
+        F.avg("reason_rank").alias("mean_rank"))
+    return per_text.select(
+        "reason_text", "first_reason_code", "applicants",
+        F.try_divide(F.col("applicants").cast("double"), F.lit(n_declined).cast("double")).alias("share_of_declined"),
+        "mean_rank", F.lit(n_declined).cast("long").alias("declined"),
+        F.lit(share).cast("double").alias("covered_share"))

@@ -270,8 +270,7 @@ def attribution_summary(spark: SparkSession, data_dir: str, setting: mdl.Boostin
     return explain.attribution_summary(attr, 20)
 
 
-def adverse_action_reasons(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None) -> DataFrame:
-    """Readable decline reasons for test applicants scored at or above 0.15 by the exported model."""
+def _declined_and_reasons(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None):
     from riskloom.operators import explain
     inputs = ModelInputs(spark, data_dir, with_test=True)
     model = fit_default_model(inputs, setting)
@@ -280,4 +279,20 @@ def adverse_action_reasons(spark: SparkSession, data_dir: str, setting: mdl.Boos
     ens = _ensemble(spark, model, len(inputs.feature_cols))
     attr = explain.attributions(declined, KEY, inputs.feature_cols, inputs.preparation.feature_names, ens)
     reasons = read_table(spark, data_dir, "reason_codes")
-    return explain.adverse_action_reasons(attr, reasons, KEY, REASONS_PER_APPLICANT)
+    return declined, explain.adverse_action_reasons(attr, reasons, KEY, REASONS_PER_APPLICANT)
+
+
+def adverse_action_reasons(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None) -> DataFrame:
+    """Readable decline reasons for test applicants scored at or above 0.15 by the exported model."""
+    return _declined_and_reasons(spark, data_dir, setting)[1]
+
+
+def decline_reason_coverage(spark: SparkSession, data_dir: str,
+                            setting: mdl.BoostingSetting | None = None) -> DataFrame:
+    """How well the reason table explains declines: per reason text, the declined test applicants
+    who receive it, and the share of declined applicants who receive any reason at all."""
+    from riskloom.operators import explain
+    declined, given = _declined_and_reasons(spark, data_dir, setting)
+    declined = declined.select(KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    given = given.persist(StorageLevel.MEMORY_AND_DISK)
+    return explain.reason_coverage(given, declined, KEY)

@@ -43,10 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="riskloom-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    # spark.checkpoint.dir cannot be changed on a running session; the
+    # context's checkpoint folder can, and is read back above next time.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

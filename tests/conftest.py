@@ -20,10 +20,8 @@ TABLES = ("application_train", "application_test", "bureau", "previous_applicati
 def spark():
     s = build_session("riskloom-tests", master="local[8]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="riskloom-tests-")
-        s.sparkContext.setCheckpointDir(folder)
-        s.conf.set("spark.checkpoint.dir", folder)
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-tests-"))
     yield s
     s.stop()
 

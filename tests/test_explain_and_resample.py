@@ -107,3 +107,24 @@ def test_neighbours_are_exact_against_brute_force(spark):
     np.fill_diagonal(d, np.inf)
     for k, g in nn.groupby("k"):
         assert np.allclose(np.sort(g["d2"].to_numpy()), np.sort(d[k])[:5])
+
+
+def test_reason_coverage_counts_applicants_per_text_and_overall(spark):
+    # Made-up reason codes and declined applicants for the test.
+    attr = spark.createDataFrame(
+        [(1, "a", 0.5), (1, "b", 0.4), (1, "c", 0.3), (2, "a", -0.1), (2, "c", 0.2), (3, "c", 0.9), (3, "a", 0.9)],
+        "SK_ID_CURR long, feature string, contribution double")
+    reasons = spark.createDataFrame(
+        [("R1", "a", "up", "low score"), ("R2", "b", "up", "low score"), ("R3", "c", "up", "high debt")],
+        "reason_code string, feature string, direction string, reason_text string")
+    given = explain.adverse_action_reasons(attr, reasons, "SK_ID_CURR", 4)
+    got = {(r["SK_ID_CURR"], r["reason_rank"]): (r["reason_code"], r["reason_text"]) for r in given.collect()}
+    assert got == {(1, 1): ("R1", "low score"), (1, 2): ("R3", "high debt"),
+                   (2, 1): ("R3", "high debt"),
+                   (3, 1): ("R1", "low score"), (3, 2): ("R3", "high debt")}
+    declined = spark.createDataFrame([(1,), (2,), (3,), (4,)], "SK_ID_CURR long")
+    rows = {r["reason_text"]: r for r in explain.reason_coverage(given, declined).collect()}
+    assert rows["high debt"]["applicants"] == 3 and rows["low score"]["applicants"] == 2
+    assert rows["low score"]["share_of_declined"] == pytest.approx(0.5)
+    assert rows["high debt"]["first_reason_code"] == "R3" and rows["high debt"]["mean_rank"] == pytest.approx(5 / 3)
+    assert all(r["declined"] == 4 and r["covered_share"] == pytest.approx(0.75) for r in rows.values())
