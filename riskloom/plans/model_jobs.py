@@ -83,7 +83,9 @@ def balanced_logistic_regression(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _cv(inputs: ModelInputs, make_learner, prepare_fit=None) -> DataFrame:
-    return mdl.cross_validated_auc(inputs.folds(), make_learner, "fold", FOLDS, prepare_fit=prepare_fit)
+    # Every fold's fit and scoring reads the fold assignment, so it is computed once.
+    folds = inputs.folds().persist(StorageLevel.MEMORY_AND_DISK)
+    return mdl.cross_validated_auc(folds, make_learner, "fold", FOLDS, prepare_fit=prepare_fit)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
