@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 
 from riskloom.functions import stats
 from riskloom.functions.columns import EXTERNAL_SCORES
+from riskloom.operators import drift
 from riskloom.operators import features as feat
 from riskloom.operators import history as hist
 from riskloom.operators import prepare as prep
 from riskloom.operators import validation
-from riskloom.session import scratch_path
+from riskloom.session import scratch_path, shared_dir
 from riskloom.sources import sinks
 from riskloom.sources.tables import TABLE_SCHEMAS, read_table
 
@@ -319,6 +320,21 @@ def feature_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_long.unionByName(test_long)
 
 
+def feature_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of every feature between the train and test feature tables.
+
+    Flags features whose test distribution moved away from the training
+    deciles the model learned from (see ``operators.drift``).  The training
+    table is checkpointed once, as the deciles and the bin counts both read it.
+    """
+    preparation, train_wide, test_wide = prepared_tables(spark, data_dir)
+    shared_dir(spark)
+    names, cols = preparation.feature_names, preparation.column_names
+    train_wide = train_wide.select(KEY, *cols).checkpoint(eager=True)
+    return drift.population_stability(prep.to_long(train_wide, [KEY], names, cols),
+                                      prep.to_long(test_wide, [KEY], names, cols))
+
+
 def write_feature_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build and write the feature tables, the labels and the fitted preparation.
 
