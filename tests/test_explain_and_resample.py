@@ -128,3 +128,16 @@ def test_reason_coverage_counts_applicants_per_text_and_overall(spark):
     assert rows["low score"]["share_of_declined"] == pytest.approx(0.5)
     assert rows["high debt"]["first_reason_code"] == "R3" and rows["high debt"]["mean_rank"] == pytest.approx(5 / 3)
     assert all(r["declined"] == 4 and r["covered_share"] == pytest.approx(0.75) for r in rows.values())
+
+
+def test_projection_ranks_split_a_value_held_by_a_third_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(resample, "RANK_BUCKET_ROWS", 100)
+    rng = np.random.default_rng(5)
+    values = [float(v) for v in rng.normal(size=1400)] + [0.25] * 700 + [0.2500001] * 5
+    keys = [int(k) for k in rng.permutation(len(values)) * 3 + 1]
+    df = spark.createDataFrame(list(zip(keys, values)), "k long, v double")
+    got = {r["k"]: r["_rank"] for r in resample._rank_by(df, "v", "k").collect()}
+    want = {k: i for i, (_, k) in enumerate(sorted(zip(values, keys)))}
+    assert got == want
+    pieces = resample._rank_buckets(df, "v", "k").groupBy("_bk", "_sub").count().collect()
+    assert max(r["count"] for r in pieces) <= 4 * max(100, len(values) // 21)
