@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm.shared_keys import KEY_SCHEMA, among, document_id, document_key, find_shared, \
-    key_rows, keys_by_document
+    key_rows, keys_by_document, pack_texts, small_batches, unpack_texts
 from riskloom.llm.support import read_table
 from riskloom.llm.words import BETWEEN_SPACES, TextBlock, cover, mix, starts_with_room, text_blocks, window_hashes
 
@@ -67,9 +67,9 @@ def _symbol_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         docs = batch.column(0).to_numpy()
-        for block in text_blocks(batch.column(1), BETWEEN_SPACES, block_bytes=BLOCK_BYTES):
+        for block in text_blocks(unpack_texts(batch.column(1)), BETWEEN_SPACES, block_bytes=BLOCK_BYTES):
             rows, hashes = block.word_rows(), block.hashes()
             starts, sizes, keys = symbol_keys(block, hashes, rows)
             shared = among(keys, rows[starts], batch.column(2).slice(block.row, len(block)))
@@ -80,8 +80,9 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _kept_words(batches: Iterator[pa.RecordBatch], unchanged: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch.column(1), BETWEEN_SPACES):
+    for batch in small_batches(batches):
+        unpacked = unpack_texts(batch.column(1))
+        for block in text_blocks(unpacked, BETWEEN_SPACES):
             part = batch.slice(block.row, len(block))
             rows, hashes = block.word_rows(), block.hashes()
             windows = starts_with_room(block.first, WINDOW)
@@ -89,8 +90,8 @@ def _kept_words(batches: Iterator[pa.RecordBatch], unchanged: bool) -> Iterator[
             gone = cover(len(hashes), windows[repeated], WINDOW)
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[block.first])
             stays, limits = (~gone).tolist(), block.first.tolist()
-            texts = [text if unchanged and not n else b" ".join(compress((text or b"").split(), stays[a:b]))
-                     for text, n, a, b in zip(part.column(1).cast(pa.binary()).to_pylist(), removed.tolist(),
+            texts = [text if unchanged and not n else b" ".join(compress(text.split(), stays[a:b]))
+                     for text, n, a, b in zip(unpacked.slice(block.row, len(block)).to_pylist(), removed.tolist(),
                                               limits, limits[1:])]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(np.diff(block.first)), pa.array(removed, pa.int64()),
@@ -105,7 +106,9 @@ def _mark_passages(texts: DataFrame, unchanged: bool) -> DataFrame:
     """
     others = [c for c in texts.columns if c not in ("doc", "text")]
     symbols = find_shared(texts.select("doc", "text").mapInArrow(_symbol_rows, KEY_SCHEMA), earlier=False)
-    around = texts.join(keys_by_document(symbols), "doc").select("doc", "text", "keys", *others)
+    texts = pack_texts(texts)
+    around = (texts.join(keys_by_document(symbols, candidates=True), "doc")
+              .select("doc", "text", "keys", *others))
     windows = find_shared(around.mapInArrow(_window_rows, KEY_SCHEMA), earlier=True)
     schema = StructType.fromDDL("doc long, n_words long, n_removed long, kept_text string")
     return (texts.join(keys_by_document(windows), "doc", "left").select("doc", "text", "keys", *others)
