@@ -4,7 +4,8 @@ Every 50-byte string has an anchor, the 16-byte string inside it with the smalle
 equal anchors at the same distance.  Anchors that several documents share are gathered with the text around
 them.  The texts that follow an anchor are sorted as suffixes, and so are the reversed texts before it.  The
 common prefix of neighbours in these two orders tells which documents agree how far on each side, and thus which
-50-byte strings occur in a document with a smaller id.
+50-byte strings occur in a document with a smaller id.  Contexts that a smaller document has unchanged are
+settled by a first comparison and not sorted again.
 
 Suffixes are sorted deep-shallow: a multikey sort over machine words to a shallow depth, then a blind trie for
 each group that still agrees.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.llm.shared_keys import KEY_SCHEMA, among, document_id, document_key, find_shared, \
-    key_rows, keys_by_document
+    key_rows, keys_by_document, pack_texts, small_batches, unpack_texts
 from riskloom.llm.support import read_table
 from riskloom.llm.words import cover, hash_spans, mix, text_bytes
 
@@ -193,23 +194,69 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield key_rows(docs[row + anchors.row], anchors.keys, earlier=False)
 
 
-def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _name_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The contexts of shared anchors by name."""
+    for batch in small_batches(batches):
         docs = batch.column(0).to_numpy()
-        for row, a in anchor_blocks(batch.column(1)):
+        for row, a in anchor_blocks(unpack_texts(batch.column(1))):
             shared = np.flatnonzero(among(a.keys, a.row, batch.column(2).slice(row, len(a.offsets) - 1)))
+            names = a.context_keys()[shared]
             # A text that repeats itself sends each context once.
-            names = a.context_keys()[shared] + a.row[shared].astype(np.uint64) * HASH_FACTOR
-            shared = shared[np.unique(names, return_index=True)[1]]
-            low, high = a.low[shared], a.high[shared] + LENGTH
-            sizes = high - low
+            once = np.unique(names + a.row[shared].astype(np.uint64) * HASH_FACTOR, return_index=True)[1]
+            shared, names = shared[once], names[once]
+            yield pa.RecordBatch.from_arrays([pa.array(a.keys[shared].view(np.int64)), pa.array(names.view(np.int64)),
+                                              pa.array(docs[row + a.row[shared]])], ["anchor", "key", "doc"])
+
+
+def _compare_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell contexts that a smaller document has unchanged from those whose suffixes must be sorted.
+
+    The rows come by anchor, name and document.  An anchor with one context alone needs no more.
+    """
+    last_anchor = last_name = first_doc = None
+    alone = False  # the last anchor has had one name so far, and its first row waits
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchors, names, docs = (c.to_numpy() for c in batch.columns)
+        new_anchor = np.concatenate([[anchors[0] != last_anchor], anchors[1:] != anchors[:-1]])
+        new_name = new_anchor | np.concatenate([[names[0] != last_name], names[1:] != names[:-1]])
+        starts = np.flatnonzero(new_name)
+        least = np.concatenate([[first_doc if first_doc is not None else docs[0]], docs[starts]])[np.cumsum(new_name)]
+        group = np.cumsum(new_anchor)
+        several = np.bincount(group, new_name, minlength=group[-1] + 1) > 1
+        goes_on = group[0] == 0
+        if goes_on and new_name[group == 0].any():
+            several[0] = True
+            if alone:
+                yield pa.RecordBatch.from_arrays([pa.array([first_doc]), pa.array([last_name]), pa.array([False])],
+                                                 ["doc", "key", "whole"])
+        elif goes_on:
+            several[0] = not alone
+        whole = docs > least
+        first = new_name & several[group]
+        found = whole | first
+        yield pa.RecordBatch.from_arrays([pa.array(docs[found]), pa.array(names[found]), pa.array(whole[found])],
+                                         ["doc", "key", "whole"])
+        alone, last_anchor, last_name, first_doc = not several[group[-1]], anchors[-1], names[-1], least[-1]
+
+
+def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of the contexts that are still open."""
+    for batch in small_batches(batches):
+        docs = batch.column(0).to_numpy()
+        for row, a in anchor_blocks(unpack_texts(batch.column(1))):
+            names = a.context_keys()
+            open_ = np.flatnonzero(among(names, a.row, batch.column(2).slice(row, len(a.offsets) - 1)))
+            open_ = open_[np.unique(names[open_] + a.row[open_].astype(np.uint64) * HASH_FACTOR, return_index=True)[1]]
+            low, sizes = a.low[open_], a.high[open_] + LENGTH - a.low[open_]
             limits = np.concatenate([[0], np.cumsum(sizes)])
             taken = a.data[np.repeat(low - limits[:-1], sizes) + np.arange(limits[-1])]
             contexts = pa.Array.from_buffers(pa.binary(), len(sizes), [
                 None, pa.py_buffer(limits.astype(np.int32)), pa.py_buffer(taken)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a.keys[shared].view(np.int64)), pa.array(docs[row + a.row[shared]]),
-                 pa.array((a.at[shared] - low).astype(np.int32)), contexts], ["key", "doc", "before", "context"])
+                [pa.array(a.keys[open_].view(np.int64)), pa.array(docs[row + a.row[open_]]),
+                 pa.array((a.at[open_] - low).astype(np.int32)), contexts], ["key", "doc", "before", "context"])
 
 
 def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,14 +289,15 @@ def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, a in anchor_blocks(batch.column(1)):
+    for batch in small_batches(batches):
+        for row, a in anchor_blocks(unpack_texts(batch.column(1))):
             part = batch.slice(row, len(a.offsets) - 1)
             names = a.context_keys()
             held = np.flatnonzero(among(names, a.row, part.column(2)))
             masks = [dict(zip(k or (), m or ())) for k, m in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
             found = np.array([masks[r][k] for r, k in zip(a.row[held].tolist(), names[held].view(np.int64).tolist())], np.int64)
-            bits = (found[:, None] >> np.arange(BEFORE + 1)) & 1
+            # Bits past the context's last string mean nothing.
+            bits = (found[:, None] >> np.arange(BEFORE + 1)) & (np.arange(BEFORE + 1) <= (a.high - a.low)[held][:, None])
             which, offset = np.nonzero(bits)
             gone = cover(len(a.data), a.low[held][which] + offset, LENGTH)
             removed = np.concatenate([[0], np.cumsum(gone)])
@@ -276,11 +324,17 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(document_key(), F.col("text").cast("string"))
     anchors = find_shared(texts.select("doc", "text").mapInArrow(_anchor_rows, KEY_SCHEMA), earlier=False)
-    contexts = (texts.join(keys_by_document(anchors), "doc").select("doc", "text", "keys")
+    texts = pack_texts(texts)
+    names = (texts.join(keys_by_document(anchors, candidates=True), "doc").select("doc", "text", "keys")
+             .mapInArrow(_name_rows, "anchor long, key long, doc long")
+             .repartition("anchor").sortWithinPartitions("anchor", "key", "doc")
+             .mapInArrow(_compare_names, "doc long, key long, whole boolean"))
+    contexts = (texts.join(keys_by_document(names.where("not whole")), "doc").select("doc", "text", "keys")
                 .mapInArrow(_context_rows, CONTEXT_SCHEMA))
-    repeated = (contexts.repartition("key").sortWithinPartitions("key")
-                .mapInArrow(_repeated_strings, "doc long, key long, mask long")
-                .groupBy("doc").agg(F.collect_list(F.struct("key", "mask")).alias("found"))
+    sorted_out = (contexts.repartition("key").sortWithinPartitions("key")
+                  .mapInArrow(_repeated_strings, "doc long, key long, mask long"))
+    repeated = (names.where("whole").select("doc", "key", F.lit(-1).cast("long").alias("mask")).unionByName(sorted_out)
+            .groupBy("doc").agg(F.collect_list(F.struct("key", "mask")).alias("found"))
                 .select("doc", F.col("found.key").alias("keys"), F.col("found.mask").alias("masks")))
     return (texts.join(repeated, "doc", "left").select("doc", "text", "keys", "masks")
             .mapInArrow(_kept_bytes, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
