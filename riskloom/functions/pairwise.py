@@ -2,13 +2,11 @@
 
 A single wide aggregate with four MLlib-style moment aggregates per pair
 grows the plan quadratically in the column count (hundreds of pairs mean
-thousands of aggregate buffers).  Instead each Arrow batch is reduced with
-NumPy matrix products to per-pair sums over the rows where both columns are
-present - count, sums, sums of squares and cross products, minimum and
-maximum - of values shifted by the global column means (computed first, for
-numerical stability).  These sums merge with an ordinary Spark ``groupBy``
-sum, so the work is spread over the partitions and the shuffle carries one
-small row per pair and batch.
+thousands of aggregate buffers).  Instead NumPy reduces the rows of each
+partition to one small row per pair: count, means, squared deviations from
+these means and their product, over the rows where both columns are present.
+The rows of a pair are then merged around their common mean, so no large sums
+are subtracted from each other.
 """
 
 from __future__ import annotations
@@ -18,36 +16,40 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SCHEMA = ("i int, j int, n long, sa double, sb double, saa double, sbb double, sab double, "
-           "amin double, amax double, bmin double, bmax double")
+_SCHEMA = "i int, j int, n double, ma double, mb double, saa double, sbb double, sab double"
 
 
-def _batch_sums(x: np.ndarray, shift: np.ndarray) -> pd.DataFrame:
-    p = x.shape[1]
+def _moments(x: np.ndarray) -> np.ndarray:
+    """Per pair of columns: rows, means, squared deviations and their product."""
     present = ~np.isnan(x)
-    m = present.astype(float)
-    z = np.where(present, x - shift, 0.0)
-    n = m.T @ m                      # rows where both are present
-    s = z.T @ m                      # s[a, b]: sum of a over rows where b is present
-    q = (z * z).T @ m
-    c = z.T @ z
-    ii, jj = np.triu_indices(p, k=1)
-    keep = n[ii, jj] > 0
-    ii, jj = ii[keep], jj[keep]
-    amin = np.empty(len(ii))
-    amax = np.empty(len(ii))
-    bmin = np.empty(len(ii))
-    bmax = np.empty(len(ii))
-    for t, (a, b) in enumerate(zip(ii, jj)):
-        both = present[:, a] & present[:, b]
-        va, vb = x[both, a], x[both, b]
-        amin[t], amax[t], bmin[t], bmax[t] = va.min(), va.max(), vb.min(), vb.max()
-    return pd.DataFrame({"i": ii.astype("int32"), "j": jj.astype("int32"), "n": n[ii, jj].astype("int64"),
-                         "sa": s[ii, jj], "sb": s[jj, ii], "saa": q[ii, jj], "sbb": q[jj, ii],
-                         "sab": c[ii, jj], "amin": amin, "amax": amax, "bmin": bmin, "bmax": bmax})
+    rows = []
+    for a in range(x.shape[1]):
+        for b in range(a + 1, x.shape[1]):
+            both = present[:, a] & present[:, b]
+            va, vb = x[both, a], x[both, b]
+            if not len(va):
+                rows.append((0.0,) * 6)
+                continue
+            # A constant column has exactly zero deviation, whatever its mean rounds to.
+            ma = va[0] if va.min() == va.max() else va.mean()
+            mb = vb[0] if vb.min() == vb.max() else vb.mean()
+            da, db = va - ma, vb - mb
+            rows.append((len(va), ma, mb, da @ da, db @ db, da @ db))
+    return np.array(rows, dtype=float).T
+
+
+def _merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Moments of two sets of rows together."""
+    n = one[0] + other[0]
+    share = np.divide(other[0], n, out=np.zeros_like(n), where=n > 0)
+    da, db = other[1] - one[1], other[2] - one[2]
+    da, db = np.where(one[0] > 0, da, other[1]), np.where(one[0] > 0, db, other[2])
+    between = one[0] * share
+    return np.array([n, one[1] + da * share, one[2] + db * share, one[3] + other[3] + da * da * between,
+                     one[4] + other[4] + db * db * between, one[5] + other[5] + da * db * between])
 
 
 def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -61,26 +63,35 @@ def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     if len(cols) < 2:
         return spark.createDataFrame([], "column_a string, column_b string, pair_rows bigint, r double")
     d = df.select(*[F.col(c).cast("double").alias(f"c{k}") for k, c in enumerate(cols)])
-    means = d.agg(*[F.avg(f"c{k}").alias(f"c{k}") for k in range(len(cols))]).collect()[0]
-    shift = np.array([means[k] if means[k] is not None else 0.0 for k in range(len(cols))])
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     names = [f"c{k}" for k in range(len(cols))]
+    left, right = np.triu_indices(len(cols), k=1)
 
-    def reduce_batches(batches):
+    def reduce_partition(batches):
+        total = np.zeros((6, len(left)))
         for pdf in batches:
             if len(pdf):
-                yield _batch_sums(pdf[names].to_numpy(dtype=float), shift)
+                total = _merge(total, _moments(pdf[names].to_numpy(dtype=float)))
+        result = pd.DataFrame(total.T, columns=["n", "ma", "mb", "saa", "sbb", "sab"])
+        result.insert(0, "i", left.astype("int32"))
+        result.insert(1, "j", right.astype("int32"))
+        yield result[result["n"] > 0]
+
+    parts = d.mapInPandas(reduce_partition, _SCHEMA)
+    pair = Window.partitionBy("i", "j")
 
-    sums = d.mapInPandas(reduce_batches, _SCHEMA).groupBy("i", "j").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"), F.sum("saa").alias("saa"),
-        F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"), F.min("amin").alias("amin"),
-        F.max("amax").alias("amax"), F.min("bmin").alias("bmin"), F.max("bmax").alias("bmax"))
-    n = F.col("n").cast("double")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    defined = (F.col("n") >= 2) & (F.col("amin") < F.col("amax")) & (F.col("bmin") < F.col("bmax"))
-    r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
+    # Measured from one part's mean, so equal means give exactly zero.
+    sums = (parts.withColumn("base_a", F.min("ma").over(pair)).withColumn("base_b", F.min("mb").over(pair))
+            .withColumn("total", F.sum("n").over(pair))
+            .withColumn("da", F.col("ma") - F.col("base_a")).withColumn("db", F.col("mb") - F.col("base_b"))
+            .withColumn("da", F.col("da") - F.sum(F.col("n") * F.col("da")).over(pair) / F.col("total"))
+            .withColumn("db", F.col("db") - F.sum(F.col("n") * F.col("db")).over(pair) / F.col("total"))
+            .groupBy("i", "j").agg(
+                F.sum("n").alias("n"), F.sum(F.expr("saa + n * da * da")).alias("va"),
+                F.sum(F.expr("sbb + n * db * db")).alias("vb"), F.sum(F.expr("sab + n * da * db")).alias("cov")))
+    defined = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    r = F.when(defined, F.greatest(F.lit(-1.0), F.least(
+        F.lit(1.0), F.col("cov") / F.sqrt("va") / F.sqrt("vb"))))
     pairs = [(a, b) for a in range(len(cols)) for b in range(a + 1, len(cols))]
     # One row per pair of columns: the full pair list is a small, fixed-size table.
     grid = spark.createDataFrame([(a, b, cols[a], cols[b]) for a, b in pairs],

@@ -207,7 +207,8 @@ class FeaturePreparation:
         self.external.medians = {c: first[c] for c in self.external.columns}
         engineered = self._engineered(train).cache()
         candidates = [c for c in engineered.columns if c not in (KEY, LABEL)]
-        self.dropped = sparse_columns(engineered, SPARSE_LIMIT, candidates)
+        # Only columns that were delivered can be too sparse; derived features always stay.
+        self.dropped = sparse_columns(engineered, SPARSE_LIMIT, [c for c in candidates if c in train.columns])
         kept = [c for c in candidates if c not in self.dropped]
         kept_types = {f.name: f.dataType for f in engineered.schema.fields}
         self.numeric_inputs = [c for c in kept if is_numeric(kept_types[c])]

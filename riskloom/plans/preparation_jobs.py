@@ -311,13 +311,21 @@ def prepared_tables(spark: SparkSession, data_dir: str):
     return preparation, train_wide, test_wide
 
 
-def feature_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every train and test applicant's gap-free features, one row per applicant and feature."""
-    preparation, train_wide, test_wide = prepared_tables(spark, data_dir)
-    names, cols = preparation.feature_names, preparation.column_names
-    train_long = prep.to_long(train_wide.withColumn("split", F.lit("train")), [KEY, "split"], names, cols)
-    test_long = prep.to_long(test_wide.withColumn("split", F.lit("test")), [KEY, "split"], names, cols)
-    return train_long.unionByName(test_long)
+def feature_tables_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feature tables and return them, one row per applicant and feature.
+
+    The tables go to ``out_dir``, or to a new folder of the shared storage.
+    The job stops if a written table has a missing cell.
+    """
+    out_dir = out_dir or scratch_path(spark, "features")
+    gaps = [r["table_name"] for r in write_feature_tables(spark, data_dir, out_dir).collect() if r["missing_cells"]]
+    if gaps:
+        raise ValueError(f"missing cells in {', '.join(gaps)}")
+    saved = prep.FeaturePreparation.from_json(sinks.read_text(os.path.join(out_dir, "preparation.json")))
+    train, test = (
+        prep.to_long(spark.read.parquet(os.path.join(out_dir, f"{split}_features")).withColumn("split", F.lit(split)),
+                     [KEY, "split"], saved.feature_names, saved.column_names) for split in ("train", "test"))
+    return train.unionByName(test)
 
 
 def feature_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:

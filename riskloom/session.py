@@ -43,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     # spark.checkpoint.dir cannot be changed on a running session; the
     # context's checkpoint folder can, and is read back above next time.
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))

@@ -1,9 +1,10 @@
 """Declared schemas of the raw credit tables and their readers.
 
-Every reader applies the declared schema (no inference) and turns floating
-point NaN into SQL NULL on entry, so that "missing" means exactly one thing in
-every later step.  Column pruning and filters still reach the Parquet scan,
-because the NaN conversion is a plain projection.
+Columns are matched by name.  Declared ones get their declared type and must
+be there; all others are kept as well.  Floating point NaN becomes SQL NULL on
+entry, so that "missing" means exactly one thing in every later step.  Column
+pruning and filters still reach the Parquet scan, because all of this is a
+plain projection.
 """
 
 from __future__ import annotations
@@ -74,9 +75,9 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name))
+            cols.append(F.nanvl(F.col(f"`{f.name}`"), F.lit(None).cast(f.dataType)).alias(f.name))
         else:
-            cols.append(F.col(f.name))
+            cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
 
 
@@ -84,12 +85,26 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def require_columns(present: list[str], schema: T.StructType, source: str) -> None:
+    """Stop when a declared column is absent."""
+    absent = [name for name in schema.names if name not in present]
+    if absent:
+        raise ValueError(f"{source} lacks the columns {', '.join(absent)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``<data_dir>/<name>.parquet`` with its declared schema."""
-    reader = spark.read
-    if name in TABLE_SCHEMAS:
-        reader = reader.schema(TABLE_SCHEMAS[name])
-    return nan_to_null(reader.parquet(table_path(data_dir, name)))
+    """Read one raw table from ``<data_dir>/<name>.parquet``, or else from ``<name>.csv``.
+
+    Declared columns come first, in their declared order, then all others.
+    """
+    path, schema = table_path(data_dir, name), TABLE_SCHEMAS.get(name, T.StructType())
+    if not path_exists(spark, path) and path_exists(spark, csv_path := os.path.join(data_dir, f"{name}.csv")):
+        return read_csv_table(spark, csv_path, schema)
+    raw = spark.read.parquet(path)
+    require_columns(raw.columns, schema, path)
+    declared = [F.col(f.name) if raw.schema[f.name].dataType == f.dataType
+                else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return nan_to_null(raw.select(*declared, *[F.col(f"`{c}`") for c in raw.columns if c not in schema.names]))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
@@ -102,25 +117,41 @@ CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                    "nan", "null")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV file with a declared schema.
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
+    """Read a CSV file, matching its columns to ``schema`` by the names in its header.
 
-    Every field is first read as text, the missing-value tokens are nulled,
-    and only then is each field cast to its declared type, so one ``NA`` never
-    turns a numeric column into text.  Unparseable numbers become null.
+    Every field is first read as text and the missing-value tokens are nulled;
+    then each declared field is cast to its type.  Unparseable numbers become
+    null.  Text stays as delivered, outer blanks included.  A column that is not
+    declared becomes a number if all its values are numbers.  ``line_breaks``
+    allows quoted text over several lines; a file is then read by one task.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=text_schema, escape='"', multiLine=False)
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=line_breaks)
+    require_columns(raw.columns, schema, path)
     tokens = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        cleaned = F.when(F.array_contains(tokens, F.trim(c)), F.lit(None)).otherwise(c)
-        if isinstance(f.dataType, T.StringType):
-            cols.append(cleaned.alias(f.name))
-        else:
-            cols.append(F.trim(cleaned).try_cast(f.dataType).alias(f.name))
-    return nan_to_null(raw.select(*cols))
+
+    def cleaned(name: str) -> F.Column:
+        return F.when(~F.array_contains(tokens, F.col(f"`{name}`")), F.col(f"`{name}`"))
+
+    def number(name: str, kind: T.DataType) -> F.Column:
+        bare = F.trim(F.col(f"`{name}`"))
+        return F.when(~F.array_contains(tokens, bare), bare).try_cast(kind)
+
+    others = [c for c in raw.columns if c not in schema.names]
+    texts = set()
+    if others:
+        unread = raw.agg(*[F.count_if(cleaned(c).isNotNull() & number(c, T.DoubleType()).isNull()).alias(str(k))
+                           for k, c in enumerate(others)]).first()
+        texts = {c for k, c in enumerate(others) if unread[k]}
+    kinds = {f.name: f.dataType for f in schema.fields} | {c: T.StringType() if c in texts else T.DoubleType() for c in others}
+    return nan_to_null(raw.select(*[
+        (cleaned(c) if isinstance(kind, T.StringType) else number(c, kind)).alias(c) for c, kind in kinds.items()]))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -16,7 +16,8 @@ def _plan(df):
 
 
 def test_preparation_plan_has_no_python_or_cartesian_steps(spark, sf0001):
-    plan = _plan(preparation_jobs.feature_tables_build(spark, sf0001))
+    _, train, _ = preparation_jobs.prepared_tables(spark, sf0001)
+    plan = _plan(train)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
 
