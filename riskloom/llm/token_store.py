@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from riskloom.llm.support import read_table, ship_file, tokenizer_file
 from riskloom.session import scratch_path
 
 END_OF_DOCUMENT = 1
-KEPT_PIECES = 500_000
+KEPT_PIECES = 800_000
+PIECES_PER_CALL = 64
 STORE_SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -41,9 +43,15 @@ class PieceEncoder:
         pieces = [text.split() for text in texts]
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
-        new = list({piece for row in pieces for piece in row}.difference(self.known))
-        encoded = self.tokenizer.encode_batch([piece.decode() for piece in new], add_special_tokens=False)
-        self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
+        new = [piece.decode() for piece in set(chain.from_iterable(pieces)).difference(self.known)]
+        groups = [new[at:at + PIECES_PER_CALL] for at in range(0, len(new), PIECES_PER_CALL)]
+        encoded = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, encoded):
+            # Offsets tell which piece a token comes from.
+            limits = np.cumsum([0, *(len(piece) + 1 for piece in group)])
+            tokens = np.searchsorted([start for start, _ in encoding.offsets], limits).tolist()
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            self.known.update((piece.encode(), ids[4 * a:4 * b]) for piece, a, b in zip(group, tokens, tokens[1:]))
         return [b"".join(map(self.known.__getitem__, row)) for row in pieces]
 
 
