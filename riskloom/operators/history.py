@@ -68,20 +68,19 @@ def installment_rollup(instalments: DataFrame) -> DataFrame:
                  F.avg(F.col("LATE_PAYMENT_FLAG").cast("double")).alias("LATE_PAYMENT_RATE")))
 
 
-def history_rollups(bureau: DataFrame, previous: DataFrame, instalments: DataFrame) -> DataFrame:
-    """The three rollups combined into one row per applicant found in any history table.
+def history_rollups(bureau: DataFrame, previous: DataFrame, instalments: DataFrame) -> list[DataFrame]:
+    """The three rollups, each with one row per applicant."""
+    return [bureau_rollup(bureau), previous_application_rollup(previous), installment_rollup(instalments)]
 
-    Combined with a full outer join on the key; each side is already unique
-    per key, so no row multiplies.
-    """
-    return (bureau_rollup(bureau)
-            .join(previous_application_rollup(previous), KEY, "full")
-            .join(installment_rollup(instalments), KEY, "full"))
 
+def attach_history(applications: DataFrame, rollups: list[DataFrame]) -> DataFrame:
+    """Left-join the rollups to applications, keeping every application row once.
 
-def attach_history(applications: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Left-join the rollups to applications, keeping every application row once."""
-    return applications.join(rollups, KEY, "left")
+    The rollups are already distributed by the key, so only the applications are shuffled.
+    """
+    for rollup in rollups:
+        applications = applications.join(rollup, KEY, "left")
+    return applications
 
 
 class HistoryImputer:

@@ -2,8 +2,8 @@
 
 ``roc_auc`` is the exact Mann-Whitney area (ties count one half).  It never
 sorts row-level data in one task: rows are first counted per distinct score,
-scores are cut into ordered buckets whose negative totals are prefix-summed
-on a table of at most a few thousand rows, and only then is each bucket's
+the distinct scores are cut at their quantiles into ordered buckets of like
+size whose negative totals are prefix-summed, and only then is each bucket's
 running sum taken with a window partitioned by (group, bucket).
 
 Threshold reports count each row once: a row's position among the sorted
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +25,16 @@ from riskloom.functions.columns import flag
 SCORE_BUCKETS = 1024
 
 
-def _score_bucket(score) -> F.Column:
-    # Monotone in the score, so bucket order agrees with score order.
-    return F.floor(F.atan(score) * F.lit(SCORE_BUCKETS / (math.pi / 2))).cast("int")
+def with_ordered_buckets(df: DataFrame, value: str, output: str, buckets: int) -> DataFrame:
+    """Add the number of the bucket each value falls in, cut at quantiles, so that bucket order is value order."""
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(F.nanvl(value, F.lit(None)), shares, 10 * buckets)).first()[0] if shares else None
+    splits = [-math.inf, *sorted(set(cuts or []) - {-math.inf, math.inf}), math.inf]
+    if len(splits) < 3:
+        return df.withColumn(output, F.lit(0))
+    # Values that are no number get the last bucket, which is their place in Spark's order.
+    cut = Bucketizer(splits=splits, inputCol=value, outputCol=output, handleInvalid="keep").transform(df)
+    return cut.withColumn(output, F.col(output).cast("int"))
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
@@ -39,7 +47,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
     rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull())
     per_score = rows.groupBy(*g, F.col(score).cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
-    per_score = per_score.withColumn("_b", _score_bucket(F.col("_s")))
+    per_score = with_ordered_buckets(per_score, "_s", "_b", SCORE_BUCKETS)
     per_bucket = per_score.groupBy(*g, "_b").agg(F.sum("_neg").alias("_bneg"))
     w_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_off", F.coalesce(F.sum("_bneg").over(w_bucket), F.lit(0))).drop("_bneg")

@@ -199,7 +199,7 @@ class FeaturePreparation:
         out = self.external.transform(self.employment.transform(df))
         return feat.financial_ratios(feat.age_features(out))
 
-    def fit(self, train: DataFrame, rollups: DataFrame) -> "FeaturePreparation":
+    def fit(self, train: DataFrame, rollups: list[DataFrame]) -> "FeaturePreparation":
         # Employment and external-score medians come from one pass over train.
         first = stats.column_medians(feat.EmploymentFeatures._blank(train),
                                      ["EMPLOYMENT_YEARS", *self.external.columns])
@@ -227,7 +227,7 @@ class FeaturePreparation:
         c = F.col(name).cast("double")
         return F.coalesce(c, F.lit(float(m))) if m is not None else c
 
-    def transform(self, df: DataFrame, rollups: DataFrame, keep=(LABEL,)) -> DataFrame:
+    def transform(self, df: DataFrame, rollups: list[DataFrame], keep=(LABEL,)) -> DataFrame:
         """Wide feature frame: SK_ID_CURR, any ``keep`` columns present, then one
         double column per feature (safe names, see ``column_names``)."""
         engineered = self._engineered(df)

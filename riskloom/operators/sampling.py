@@ -1,25 +1,25 @@
 """Seeded sampling that repeats exactly under any partitioning.
 
 Every row gets a pseudo-random position from ``xxhash64(seed, key)``; ties
-(practically impossible) are broken by the key.  Ranks within a class are
-computed without a window over a whole class: the hash's top bits cut each
-class into ordered buckets, bucket sizes are prefix-summed on a small table,
-and a window partitioned by (class, bucket) adds the row's position inside
-its bucket.  Class quotas follow the largest-remainder rule, so held-out and
-subsample class counts are fixed by the class sizes alone.
+(practically impossible) are broken by the key.  A class is cut at wanted
+ranks of that order: counts per hash range show which range holds a rank, and
+only the keys of those few ranges are sorted.  The rows themselves never move;
+each one is compared with the cut points of its class.  Class quotas follow
+the largest-remainder rule, so held-out and subsample class counts are fixed
+by the class sizes alone.  One number per class is held on the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-MAX_CLASSES = 1000
 _ROWS_PER_BUCKET = 200_000
-# Upper bound on rows of the (class, bucket) offsets table, which is broadcast.
-MAX_OFFSET_ROWS = 1 << 17
 
 
 def seeded_hash(key, seed: int) -> F.Column:
@@ -29,38 +29,67 @@ def seeded_hash(key, seed: int) -> F.Column:
 
 def class_sizes(df: DataFrame, label: str) -> dict:
     """Rows per label value (a fitted statistic with one entry per class)."""
-    rows = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label}")
-    return {r[label]: r["n"] for r in rows}
+    return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _bucket_bits(n: int, classes: int = 1) -> int:
-    """Hash bits per class bucket: about 200,000 rows per bucket, and at most
-    MAX_OFFSET_ROWS (class, bucket) pairs in total."""
-    if n <= _ROWS_PER_BUCKET:
-        return 0
-    cap = max(0, int(math.log2(MAX_OFFSET_ROWS)) - int(math.ceil(math.log2(max(1, classes)))))
-    return min(cap, int(math.ceil(math.log2(n / _ROWS_PER_BUCKET))))
+def _bucket_bits(n: int) -> int:
+    """Leading hash bits that cut ``n`` rows into ranges of about 200,000 rows or fewer."""
+    return max(0, math.ceil(math.log2(max(n, 1) / _ROWS_PER_BUCKET)))
+
+
+def _hash_ranges(df: DataFrame, label: str, key: str, seed: int, n: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with their hash ``_h`` and its range ``_b``, and per class and range the rows before and in it."""
+    bits = _bucket_bits(n)
+    hashed = df.withColumn("_h", seeded_hash(key, seed))
+    hashed = hashed.withColumn("_b", F.shiftright("_h", 64 - bits) if bits else F.lit(0).cast("long"))
+    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    return hashed, counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
 
 
 def class_ranks(df: DataFrame, label: str, key: str, seed: int, sizes: dict | None = None) -> DataFrame:
     """Add ``_rank``: the 0-based position of each row within its class in seeded hash order."""
     sizes = sizes if sizes is not None else class_sizes(df, label)
-    bits = _bucket_bits(max(sizes.values(), default=0), len(sizes))
-    h = seeded_hash(key, seed)
-    hashed = df.withColumn("_h", h).withColumn(
-        "_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long"))
-    per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(label, "_b", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
-    # At most MAX_OFFSET_ROWS rows by the choice of bits, so the offsets are broadcast.
-    joined = hashed.join(F.broadcast(offsets), [label, "_b"])
+    hashed, offsets = _hash_ranges(df, label, key, seed, max(sizes.values(), default=0))
     inner = Window.partitionBy(label, "_b").orderBy("_h", key)
-    ranked = joined.withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1)
+    ranked = hashed.join(offsets.drop("_c"), [label, "_b"]).withColumn(
+        "_rank", F.col("_off") + F.row_number().over(inner) - 1)
     return ranked.drop("_h", "_b", "_off")
 
 
+def _class_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """Rows about classes as a table of known size, which Spark broadcasts in joins as long as it is small."""
+    columns = list(zip(*rows)) or [()] * len(schema)
+    arrow = to_arrow_schema(schema)
+    return spark.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, arrow)], arrow), schema)
+
+
+def _pieces(df: DataFrame, label: str, key: str, seed: int, sizes: dict, ranks: dict) -> DataFrame:
+    """Add ``_piece``: how many of its class's ``ranks`` are at or below the row's rank in hash order."""
+    spark, kind = df.sparkSession, df.schema[label].dataType
+    hashed, offsets = _hash_ranges(df.select(label, key), label, key, seed, max(sizes.values(), default=0))
+    wanted = _class_table(
+        spark, [(c, r) for c, rs in ranks.items() for r in sorted(set(rs)) if r < sizes[c]],
+        T.StructType([T.StructField(label, kind), T.StructField("_r", T.LongType())]))
+    # A few ranges per class hold the wanted ranks.
+    places = offsets.join(wanted, label).where("_r >= _off and _r < _off + _c").select(label, "_b", "_off", "_r").collect()
+    places = _class_table(spark, places, T.StructType([T.StructField(label, kind)] + [
+        T.StructField(c, T.LongType()) for c in ("_b", "_off", "_r")]))
+    inner = Window.partitionBy(label, "_b").orderBy("_h", key)
+    ranked = hashed.join(places.select(label, "_b").distinct(), [label, "_b"], "left_semi").withColumn(
+        "_i", F.row_number().over(inner) - 1)
+    found = {(r[label], r["_r"]): (r["_h"], r[key]) for r in ranked.join(places, [label, "_b"]).where(
+        "_i = _r - _off").collect()}
+    # A rank past the end of its class has no row, and no row reaches it.
+    cuts = [(c, [dict(zip("hk", found[c, r])) for r in rs if (c, r) in found]) for c, rs in ranks.items()]
+    point = T.StructType([T.StructField("h", T.LongType()), T.StructField("k", df.schema[key].dataType)])
+    table = _class_table(spark, cuts, T.StructType([
+        T.StructField(label, kind), T.StructField("_cuts", T.ArrayType(point))]))
+    own = F.struct(seeded_hash(key, seed).alias("h"), F.col(key).alias("k"))
+    return df.join(table, label).withColumn("_piece", F.size(F.filter("_cuts", lambda cut: own >= cut))).select(
+        *df.columns, "_piece")
+
+
 def largest_remainder_quotas(sizes: dict, total: int) -> dict:
     """Split ``total`` over classes in proportion to their sizes; extras go to the largest remainders."""
     n = sum(sizes.values())
@@ -75,13 +104,6 @@ def largest_remainder_quotas(sizes: dict, total: int) -> dict:
     return quotas
 
 
-def _quota_column(label: str, quotas: dict) -> F.Column:
-    expr = F.lit(0)
-    for c, q in quotas.items():
-        expr = F.when(F.col(label) == F.lit(c), F.lit(int(q))).otherwise(expr)
-    return expr
-
-
 def stratified_split(df: DataFrame, label: str, key: str, holdout_share: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Add ``part``: 'holdout' for ceil(share x n) rows shared among classes by quota, else 'fit'."""
@@ -89,9 +111,8 @@ def stratified_split(df: DataFrame, label: str, key: str, holdout_share: float =
     sizes = class_sizes(known, label)
     n = sum(sizes.values())
     quotas = largest_remainder_quotas(sizes, int(math.ceil(holdout_share * n - 1e-9)))
-    ranked = class_ranks(known, label, key, seed, sizes)
-    part = F.when(F.col("_rank") < _quota_column(label, quotas), F.lit("holdout")).otherwise(F.lit("fit"))
-    return ranked.withColumn("part", part).drop("_rank")
+    pieces = _pieces(known, label, key, seed, sizes, {c: [q] for c, q in quotas.items()})
+    return pieces.withColumn("part", F.when(F.col("_piece") == 0, "holdout").otherwise("fit")).drop("_piece")
 
 
 def stratified_subsample(df: DataFrame, label: str, key: str, size: int, seed: int = 42) -> DataFrame:
@@ -101,15 +122,16 @@ def stratified_subsample(df: DataFrame, label: str, key: str, size: int, seed: i
     if sum(sizes.values()) <= size:
         return known
     quotas = largest_remainder_quotas(sizes, size)
-    ranked = class_ranks(known, label, key, seed, sizes)
-    return ranked.where(F.col("_rank") < _quota_column(label, quotas)).drop("_rank")
+    pieces = _pieces(known, label, key, seed, sizes, {c: [q] for c, q in quotas.items()})
+    return pieces.where(F.col("_piece") == 0).drop("_piece")
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Add ``fold`` in 0..k-1; within each class fold sizes differ by at most one."""
     known = df.where(F.col(label).isNotNull())
-    ranked = class_ranks(known, label, key, seed)
-    return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank")
+    sizes = class_sizes(known, label)
+    pieces = _pieces(known, label, key, seed, sizes, {c: [n * i // k for i in range(1, k)] for c, n in sizes.items()})
+    return pieces.withColumnRenamed("_piece", "fold")
 
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int = 42) -> DataFrame:
@@ -130,10 +152,11 @@ def balanced_class_weights(df: DataFrame, label: str) -> DataFrame:
 
 
 def with_class_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
-    """Attach each row's balancing weight n / (classes x class size) as a literal per class."""
-    sizes = {c: n for c, n in class_sizes(df.where(F.col(label).isNotNull()), label).items()}
-    total, k = sum(sizes.values()), len(sizes)
-    weight = F.lit(None).cast("double")
-    for c, n in sizes.items():
-        weight = F.when(F.col(label) == F.lit(c), F.lit(total / (k * n))).otherwise(weight)
-    return df.where(F.col(label).isNotNull()).withColumn(weight_col, weight)
+    """Attach each row's balancing weight n / (classes x class size)."""
+    known = df.where(F.col(label).isNotNull())
+    sizes = class_sizes(known, label)
+    total = sum(sizes.values())
+    weights = _class_table(
+        df.sparkSession, [(c, total / (len(sizes) * n)) for c, n in sizes.items()],
+        T.StructType([T.StructField(label, df.schema[label].dataType), T.StructField(weight_col, T.DoubleType())]))
+    return known.join(weights, label).select(*df.columns, weight_col)

@@ -288,7 +288,7 @@ def text_mode_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole feature tables
 
-def fit_preparation(train: DataFrame, rollups: DataFrame) -> prep.FeaturePreparation:
+def fit_preparation(train: DataFrame, rollups: list[DataFrame]) -> prep.FeaturePreparation:
     return prep.FeaturePreparation().fit(train, rollups)
 
 
@@ -304,7 +304,7 @@ def prepared_tables(spark: SparkSession, data_dir: str):
           "installments_payments")}
     validation.require_valid_applications(t["application_train"], t["application_test"])
     rollups = hist.history_rollups(t["bureau"], t["previous_application"], t["installments_payments"])
-    rollups = rollups.persist()
+    rollups = [rollup.persist() for rollup in rollups]
     preparation = fit_preparation(t["application_train"], rollups)
     train_wide = preparation.transform(t["application_train"], rollups)
     test_wide = preparation.transform(t["application_test"], rollups, keep=())

@@ -33,7 +33,7 @@ def load_scoring_model(model_dir: str):
     return preparation, model
 
 
-def score_frame(df: DataFrame, preparation: prep.FeaturePreparation, model, rollups: DataFrame) -> DataFrame:
+def score_frame(df: DataFrame, preparation: prep.FeaturePreparation, model, rollups: list[DataFrame]) -> DataFrame:
     """(SK_ID_CURR, TARGET probability) for raw application rows, batch or streaming."""
     wide = preparation.transform(df, rollups, keep=())
     scored = mdl.default_probability(model.transform(mdl.assemble(wide, preparation.column_names)))
@@ -46,7 +46,7 @@ def start_scoring_stream(spark: SparkSession, data_dir: str, source: str, model_
     preparation, model = load_scoring_model(model_dir)
     t = {n: read_table(spark, data_dir, n) for n in ("bureau", "previous_application", "installments_payments")}
     rollups = hist.history_rollups(t["bureau"], t["previous_application"], t["installments_payments"])
-    rollups = rollups.checkpoint(eager=True)
+    rollups = [rollup.checkpoint(eager=True) for rollup in rollups]
     apps = stream_table(spark, source, "application_test", max_files_per_trigger)
     scores = score_frame(apps, preparation, model, rollups)
     return (scores.writeStream.outputMode("append").option("checkpointLocation", checkpoint)

@@ -93,8 +93,36 @@ def test_row_weights_balance_the_classes(spark):
     assert sums[0] == pytest.approx(50.0) and sums[1] == pytest.approx(50.0)
 
 
-def test_bucket_bits_keep_offsets_bounded():
-    assert sampling._bucket_bits(10, 2) == 0
-    for n, classes in ((10**10, 2), (10**12, 1000)):
-        bits = sampling._bucket_bits(n, classes)
-        assert classes * (1 << bits) <= sampling.MAX_OFFSET_ROWS
+def test_hash_ranges_stay_small_at_any_size():
+    assert sampling._bucket_bits(0) == sampling._bucket_bits(10) == 0
+    for n in (10**7, 10**10, 10**13):
+        assert n / (1 << sampling._bucket_bits(n)) <= sampling._ROWS_PER_BUCKET
+
+
+def test_folds_and_splits_over_many_hash_ranges_and_classes(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_ROWS_PER_BUCKET", 20)
+    df = spark.range(6000).selectExpr("id as k", "if(id < 3000, 0, id % 1500) as y", "'x' as other")
+    ranks = {r["k"]: (r["y"], r["_rank"]) for r in sampling.class_ranks(df, "y", "k", 42).collect()}
+    sizes = sampling.class_sizes(df, "y")
+    folds = sampling.stratified_folds(df, "y", "k", 3, 42).collect()
+    assert len(folds) == 6000 and len(sizes) == 1500
+    for r in folds:
+        y, rank = ranks[r["k"]]
+        assert r["fold"] == sum(rank >= sizes[y] * i // 3 for i in (1, 2))
+    assert sampling.stratified_split(df, "y", "k", 0.2, 42).where("part = 'holdout'").count() == 1200
+
+
+def test_assigning_folds_does_not_shuffle_the_rows(spark):
+    folds = sampling.stratified_folds(_labels(spark), "y", "k", 3, 42)
+    assert "Exchange hashpartitioning" not in folds._jdf.queryExecution().executedPlan().toString()
+
+
+def test_auc_of_crowded_scores(spark):
+    scores = [0.05 + i * 1e-9 for i in range(3000)]
+    df = spark.createDataFrame([(i * 7 % 5 == 0, s) for i, s in enumerate(scores)], "y boolean, score double")
+    df = df.selectExpr("int(y) as label", "score")
+    positives = [i for i in range(3000) if i * 7 % 5 == 0]
+    below = sum(i - k for k, i in enumerate(positives))
+    assert metrics.roc_auc(df).first()["auc"] == pytest.approx(below / (len(positives) * (3000 - len(positives))))
+    buckets = metrics.with_ordered_buckets(df, "score", "b", 100).groupBy("b").count().toPandas()
+    assert len(buckets) == 100 and buckets["count"].max() <= 60
