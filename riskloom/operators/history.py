@@ -68,6 +68,66 @@ def installment_rollup(instalments: DataFrame) -> DataFrame:
                  F.avg(F.col("LATE_PAYMENT_FLAG").cast("double")).alias("LATE_PAYMENT_RATE")))
 
 
+def loan_repayment(previous: DataFrame, instalments: DataFrame) -> DataFrame:
+    """How each earlier loan was repaid: instalments due, late and missed, amounts due and paid.
+
+    Payment rows equal in all columns were delivered twice and count once.
+    Several rows of one instalment are part payments: it is late if any of
+    them came after the due day and missed if none has a payment day.  Loans
+    without payment rows get zeros.
+    """
+    instalment = ["SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "AMT_INSTALMENT"]
+    each = (instalments.dropDuplicates().groupBy(*instalment)
+            .agg(F.count("DAYS_ENTRY_PAYMENT").alias("_dated"), F.sum("AMT_PAYMENT").alias("_paid"),
+                 F.count_if(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")).alias("_late")))
+    figures = each.groupBy("SK_ID_PREV").agg(
+        F.count(F.lit(1)).alias("instalments"), F.count_if(F.col("_late") > 0).alias("late_instalments"),
+        F.count_if(F.col("_dated") == 0).alias("missed_instalments"),
+        F.sum("AMT_INSTALMENT").alias("amount_due"), F.sum("_paid").alias("amount_paid"))
+    return (previous.select("SK_ID_PREV", KEY).join(figures, "SK_ID_PREV", "left")
+            .fillna(0, [c for c in figures.columns if c != "SK_ID_PREV"]))
+
+
+def link_audit(applicants: DataFrame, previous: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, check_name, checked, failures, share): how well history rows link to applicants.
+
+    Per table: rows of unknown applicants, rows delivered again, applicants
+    without rows.  Tables that name an earlier loan of another table also get
+    rows of unknown loans and of loans that belong to someone else.  Rows are
+    counted per key before any join.
+    """
+    known = applicants.select(KEY).where(F.col(KEY).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    reports = []
+
+    def report(table: str, figures: DataFrame, checks: dict[str, tuple]) -> None:
+        rows = [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
+                         F.coalesce(checked, F.lit(0)).cast("long").alias("checked"),
+                         F.coalesce(failures, F.lit(0)).cast("long").alias("failures"))
+                for name, (checked, failures) in checks.items()]
+        reports.append(figures.agg(F.array(*rows).alias("_r")).select(F.inline("_r")))
+
+    n = F.col("_n")
+    for table, df in tables.items():
+        counted = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).join(known, KEY, "full")
+        report(table, counted, {
+            "unknown_applicant": (F.sum(n), F.sum(F.when(F.col("_known").isNull(), n))),
+            "applicant_without_rows": (F.count("_known"), F.count_if(n.isNull()))})
+        report(table, df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")), {
+            "repeated_row": (F.sum(n), F.sum(n - 1))})
+        if "SK_ID_PREV" in df.columns and table != "previous_application":
+            owners = previous.select("SK_ID_PREV", KEY).distinct().withColumn("_own", F.lit(True))
+            loans = owners.select("SK_ID_PREV").distinct().withColumn("_loan", F.lit(True))
+            counted = (df.groupBy("SK_ID_PREV", KEY).agg(F.count(F.lit(1)).alias("_n"))
+                       .join(loans, "SK_ID_PREV", "left").join(owners, ["SK_ID_PREV", KEY], "left"))
+            report(table, counted, {
+                "unknown_loan": (F.sum(n), F.sum(F.when(F.col("_loan").isNull(), n))),
+                "other_applicant": (F.sum(n), F.sum(F.when(F.col("_loan") & F.col("_own").isNull(), n)))})
+    out = reports[0]
+    for other in reports[1:]:
+        out = out.unionByName(other)
+    return out.withColumn("share", F.try_divide(F.col("failures").cast("double"), F.col("checked").cast("double")))
+
+
 def history_rollups(bureau: DataFrame, previous: DataFrame, instalments: DataFrame) -> list[DataFrame]:
     """The three rollups, each with one row per applicant."""
     return [bureau_rollup(bureau), previous_application_rollup(previous), installment_rollup(instalments)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import history as hist
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import HISTORY_TABLES, read_table
 
 BUREAU_ROLLUP_SQL = """
 SELECT SK_ID_CURR,
@@ -70,6 +70,55 @@ FROM j, m
 """
 
 
+PREVIOUS_LOAN_REPAYMENT_SQL = """
+WITH p AS (
+  SELECT DISTINCT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER,
+    CASE WHEN NOT isnan(NUM_INSTALMENT_VERSION) THEN NUM_INSTALMENT_VERSION END AS version,
+    CASE WHEN NOT isnan(DAYS_INSTALMENT) THEN DAYS_INSTALMENT END AS due_day,
+    CASE WHEN NOT isnan(DAYS_ENTRY_PAYMENT) THEN DAYS_ENTRY_PAYMENT END AS paid_day,
+    CASE WHEN NOT isnan(AMT_INSTALMENT) THEN AMT_INSTALMENT END AS due,
+    CASE WHEN NOT isnan(AMT_PAYMENT) THEN AMT_PAYMENT END AS paid
+  FROM installments_payments),
+i AS (
+  SELECT SK_ID_PREV, due, sum(paid) AS paid, coalesce(bool_or(paid_day > due_day), false) AS late,
+    count(paid_day) = 0 AS missed
+  FROM p GROUP BY SK_ID_PREV, version, NUM_INSTALMENT_NUMBER, due_day, due),
+l AS (
+  SELECT SK_ID_PREV, count(*) AS n, count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE missed) AS missed,
+    sum(due) AS due, sum(paid) AS paid
+  FROM i GROUP BY SK_ID_PREV)
+SELECT a.SK_ID_PREV, a.SK_ID_CURR, coalesce(n, 0) AS instalments, coalesce(late, 0) AS late_instalments,
+  coalesce(missed, 0) AS missed_instalments, coalesce(due, 0) AS amount_due, coalesce(paid, 0) AS amount_paid
+FROM previous_application a LEFT JOIN l USING (SK_ID_PREV)
+"""
+
+
+def _link_checks_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, 'unknown_applicant' AS check_name, (SELECT count(*) FROM {table}) AS checked,
+  (SELECT count(*) FROM {table} t WHERE NOT EXISTS (SELECT 1 FROM apps a WHERE a.SK_ID_CURR = t.SK_ID_CURR)) AS failures
+UNION ALL SELECT '{table}', 'repeated_row', (SELECT count(*) FROM {table}),
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))
+UNION ALL SELECT '{table}', 'applicant_without_rows', (SELECT count(*) FROM apps),
+  (SELECT count(*) FROM apps a WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE a.SK_ID_CURR = t.SK_ID_CURR))"""
+
+
+HISTORY_LINK_AUDIT_SQL = """
+WITH apps AS (SELECT SK_ID_CURR FROM application_train WHERE SK_ID_CURR IS NOT NULL
+              UNION SELECT SK_ID_CURR FROM application_test WHERE SK_ID_CURR IS NOT NULL),
+checks AS (""" + "\nUNION ALL".join(map(_link_checks_sql, HISTORY_TABLES)) + """
+UNION ALL SELECT 'installments_payments', 'unknown_loan', (SELECT count(*) FROM installments_payments),
+  (SELECT count(*) FROM installments_payments i
+   WHERE NOT EXISTS (SELECT 1 FROM previous_application p WHERE p.SK_ID_PREV = i.SK_ID_PREV))
+UNION ALL SELECT 'installments_payments', 'other_applicant', (SELECT count(*) FROM installments_payments),
+  (SELECT count(*) FROM installments_payments i
+   WHERE EXISTS (SELECT 1 FROM previous_application p WHERE p.SK_ID_PREV = i.SK_ID_PREV)
+   AND NOT EXISTS (SELECT 1 FROM previous_application p
+                   WHERE p.SK_ID_PREV = i.SK_ID_PREV AND p.SK_ID_CURR = i.SK_ID_CURR)))
+SELECT *, CASE WHEN checked > 0 THEN failures / checked END AS share FROM checks
+"""
+
+
 def bureau_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outside credits per applicant: count, mean debt, active count."""
     return hist.bureau_rollup(read_table(spark, data_dir, "bureau"))
@@ -93,3 +142,17 @@ def applicant_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.applicant_history_features(
         t["application_train"], t["application_test"], t["bureau"],
         t["previous_application"], t["installments_payments"])
+
+
+def previous_loan_repayment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments due, late and missed, and amounts due and paid, of every earlier loan."""
+    return hist.loan_repayment(read_table(spark, data_dir, "previous_application"),
+                               read_table(spark, data_dir, "installments_payments"))
+
+
+def history_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the history tables link to applicants and to each other, and what came twice."""
+    tables = {name: read_table(spark, data_dir, name, keep_nan=True) for name in HISTORY_TABLES}
+    applicants = read_table(spark, data_dir, "application_train").select(hist.KEY).unionByName(
+        read_table(spark, data_dir, "application_test").select(hist.KEY))
+    return hist.link_audit(applicants, tables["previous_application"], tables)

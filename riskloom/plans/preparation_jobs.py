@@ -286,6 +286,61 @@ def text_mode_fill(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("test_filled", F.lit(0)).alias("test_filled")))
 
 
+def _filled_sql(c: str) -> str:
+    if c in _TEXT_COLUMNS:
+        return (f"coalesce({c}, (SELECT {c} FROM application_train WHERE {c} IS NOT NULL GROUP BY {c} "
+                f"ORDER BY count(*) DESC, {c} LIMIT 1)) AS {c}")
+    return (f"coalesce(CAST({_clean_sql(c)} AS DOUBLE), "
+            f"(SELECT median(CAST({_clean_sql(c)} AS DOUBLE)) FROM application_train)) AS {c}")
+
+
+APPLICATION_GAP_FILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT SK_ID_CURR, '{split}' AS split, "
+    + ", ".join(_filled_sql(c) for c in _ALL_COLUMNS if c not in (KEY, LABEL)) + f" FROM application_{split}"
+    for split in ("train", "test"))
+
+
+def application_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both application tables with every gap filled from training values, text kept as text.
+
+    Numbers take the training median and text the most frequent training value.
+    """
+    train, test = _apps(spark, data_dir)
+    numbers, texts = prep.numeric_columns(train), prep.string_columns(train)
+    fills = stats.column_medians(train, numbers) | prep.mode_values(train, texts)
+
+    def filled(df: DataFrame, split: str) -> DataFrame:
+        def column(c: str) -> F.Column:
+            value = F.col(f"`{c}`") if c in df.columns else F.lit(None)
+            if c in fills:
+                value = F.coalesce(value.cast("double" if c in numbers else "string"), F.lit(fills[c]))
+            return value.alias(c)
+        return df.select(KEY, F.lit(split).alias("split"), *[column(c) for c in train.columns if c not in (KEY, LABEL)])
+
+    return filled(train, "train").unionByName(filled(test, "test"))
+
+
+MISSINGNESS_PATTERNS_SQL = """
+WITH t AS (SELECT TARGET, concat_ws(',', """ + ", ".join(
+    f"CASE WHEN {_missing_sql(c)} THEN '{c}' END" for c in sorted(_ALL_COLUMNS)) + """) AS pattern
+  FROM application_train)
+SELECT pattern, CAST(CASE WHEN pattern = '' THEN 0 ELSE len(string_split(pattern, ',')) END AS INTEGER) AS missing_columns,
+  count(*) AS applicants, count(*) / (SELECT count(*) FROM t) AS share, avg(TARGET) AS default_rate
+FROM t GROUP BY pattern
+"""
+
+
+def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each set of columns that is missing together, with its applicants and their default rate."""
+    train = read_table(spark, data_dir, "application_train")
+    gaps = F.array_compact(F.array(*[F.when(F.col(f"`{c}`").isNull(), F.lit(c)) for c in sorted(train.columns)]))
+    rows = train.count()
+    return (train.select(gaps.alias("gaps"), LABEL).groupBy("gaps")
+            .agg(F.count(F.lit(1)).alias("applicants"), F.avg(LABEL).alias("default_rate"))
+            .select(F.array_join("gaps", ",").alias("pattern"), F.size("gaps").alias("missing_columns"), "applicants",
+                    (F.col("applicants") / F.lit(rows)).alias("share"), "default_rate"))
+
+
 # ---------------------------------------------------------------- whole feature tables
 
 def fit_preparation(train: DataFrame, rollups: list[DataFrame]) -> prep.FeaturePreparation:

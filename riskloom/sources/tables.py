@@ -92,10 +92,11 @@ def require_columns(present: list[str], schema: T.StructType, source: str) -> No
         raise ValueError(f"{source} lacks the columns {', '.join(absent)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, keep_nan: bool = False) -> DataFrame:
     """Read one raw table from ``<data_dir>/<name>.parquet``, or else from ``<name>.csv``.
 
-    Declared columns come first, in their declared order, then all others.
+    Declared columns come first, in their declared order, then all others.  ``keep_nan`` leaves
+    NaN as it is, to compare rows as delivered.
     """
     path, schema = table_path(data_dir, name), TABLE_SCHEMAS.get(name, T.StructType())
     if not path_exists(spark, path) and path_exists(spark, csv_path := os.path.join(data_dir, f"{name}.csv")):
@@ -104,7 +105,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     require_columns(raw.columns, schema, path)
     declared = [F.col(f.name) if raw.schema[f.name].dataType == f.dataType
                 else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return nan_to_null(raw.select(*declared, *[F.col(f"`{c}`") for c in raw.columns if c not in schema.names]))
+    rows = raw.select(*declared, *[F.col(f"`{c}`") for c in raw.columns if c not in schema.names])
+    return rows if keep_nan else nan_to_null(rows)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
