@@ -189,18 +189,11 @@ def attribution_summary(attr: DataFrame, top: int = 20) -> DataFrame:
         "rank", "feature", "mean_abs_contribution", "direction")
 
 
-MAX_REASON_CODES = 10000
-
-
 def adverse_action_reasons(attr: DataFrame, reasons: DataFrame, key: str = "SK_ID_CURR",
                            max_reasons: int = 4) -> DataFrame:
     """Up to ``max_reasons`` distinct reason texts per applicant for features that raised risk most."""
     reasons = reasons.select("reason_code", "feature", "reason_text")
-    # The reason table is a lookup with one row per feature and direction; it
-    # is broadcast only after its size is checked.
-    small = reasons.limit(MAX_REASON_CODES + 1).count() <= MAX_REASON_CODES
-    lookup = F.broadcast(reasons) if small else reasons
-    raising = attr.where(F.col("contribution") > 0).join(lookup, "feature")
+    raising = attr.where(F.col("contribution") > 0).join(reasons, "feature")
     order = [F.col("contribution").desc(), F.col("reason_code").asc()]
     first_text = Window.partitionBy(key, "reason_text").orderBy(*order)
     distinct = raising.withColumn("_t", F.row_number().over(first_text)).where(F.col("_t") == 1)

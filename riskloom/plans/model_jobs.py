@@ -13,17 +13,18 @@ import json
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators import history as hist
 from riskloom.operators import metrics
 from riskloom.operators import models as mdl
-from riskloom.operators import prepare as prep
 from riskloom.operators import sampling
 from riskloom.plans import preparation_jobs as pj
 from riskloom.session import scratch_path, shared_dir
 from riskloom.sources import sinks
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import HISTORY_TABLES, read_table
+from riskloom.streaming import scoring
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 SEED = 42
@@ -33,6 +34,8 @@ SUBSAMPLE_SIZE = 5000
 SEARCH_TRIALS = 20
 DECISION_THRESHOLDS = [0.10, 0.15, 0.20, 0.50]
 APPROVAL_THRESHOLD = 0.15
+REVIEW_RANGE = (0.10, 0.20)
+INCOME_CUTS = [0, 10, 20, 30]
 AUDIT_ATTRIBUTES = ["CODE_GENDER", "NAME_EDUCATION_TYPE"]
 
 
@@ -235,8 +238,24 @@ def default_model_scoring_export(spark: SparkSession, data_dir: str,
     return export_scores(spark, data_dir, scratch_path(spark, "scoring-export"), setting)
 
 
-def load_saved_preparation(path: str) -> prep.FeaturePreparation:
-    return prep.FeaturePreparation.from_json(sinks.read_text(os.path.join(path, "preparation.json")))
+class ExportedModel:
+    """An exported default model with its fitted preparation, to score and explain without refitting.
+
+    Without a ``model_dir`` written by ``export_scores``, the model is exported to a new folder first.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                 setting: mdl.BoostingSetting | None = None):
+        if model_dir is None:
+            model_dir = scratch_path(spark, "scoring-export")
+            export_scores(spark, data_dir, model_dir, setting)
+        self.preparation, self.model = scoring.load_scoring_model(model_dir)
+        self.rollups = hist.history_rollups(*(read_table(spark, data_dir, name) for name in HISTORY_TABLES))
+
+    def score(self, applications: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Features and ``score``, the probability of default, of raw application rows."""
+        wide = self.preparation.transform(applications, self.rollups, keep=keep)
+        return mdl.default_probability(self.model.transform(mdl.assemble(wide, self.preparation.column_names)))
 
 
 # ---------------------------------------------------------------- explanations
@@ -270,29 +289,74 @@ def attribution_summary(spark: SparkSession, data_dir: str, setting: mdl.Boostin
     return explain.attribution_summary(attr, 20)
 
 
-def _declined_and_reasons(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None):
+def _scores_and_reasons(spark: SparkSession, data_dir: str, model_dir: str | None,
+                        setting: mdl.BoostingSetting | None) -> tuple[DataFrame, DataFrame]:
+    """Scored test applicants and the reasons of those declined, both from one exported model."""
     from riskloom.operators import explain
-    inputs = ModelInputs(spark, data_dir, with_test=True)
-    model = fit_default_model(inputs, setting)
-    scored = mdl.default_probability(model.transform(inputs.test))
-    declined = scored.where(F.col("score") >= F.lit(APPROVAL_THRESHOLD))
-    ens = _ensemble(spark, model, len(inputs.feature_cols))
-    attr = explain.attributions(declined, KEY, inputs.feature_cols, inputs.preparation.feature_names, ens)
+    exported = ExportedModel(spark, data_dir, model_dir, setting)
+    columns = exported.preparation.column_names
+    scored = exported.score(read_table(spark, data_dir, "application_test")).select(
+        KEY, "features", "score", *columns).checkpoint(eager=True)
+    trees = _ensemble(spark, exported.model, len(columns))
+    attr = explain.attributions(scored.where(F.col("score") >= APPROVAL_THRESHOLD), KEY, columns,
+                                exported.preparation.feature_names, trees)
     reasons = read_table(spark, data_dir, "reason_codes")
-    return declined, explain.adverse_action_reasons(attr, reasons, KEY, REASONS_PER_APPLICANT)
+    return scored.select(KEY, "score"), explain.adverse_action_reasons(attr, reasons, KEY, REASONS_PER_APPLICANT)
 
 
-def adverse_action_reasons(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None) -> DataFrame:
+def adverse_action_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                           setting: mdl.BoostingSetting | None = None) -> DataFrame:
     """Readable decline reasons for test applicants scored at or above 0.15 by the exported model."""
-    return _declined_and_reasons(spark, data_dir, setting)[1]
+    return _scores_and_reasons(spark, data_dir, model_dir, setting)[1]
 
 
-def decline_reason_coverage(spark: SparkSession, data_dir: str,
+def lending_decision_run(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """One decision record per test applicant, with reasons for declines and a mark for human review.
+
+    Writes ``decisions`` and ``review``, the applicants whose probability lies between the lowest and the
+    highest cut-off considered, as Parquet and returns the decisions.
+    """
+    out_dir = out_dir or scratch_path(spark, "decisions")
+    scored, reasons = _scores_and_reasons(spark, data_dir, model_dir, None)
+    texts = reasons.groupBy(KEY).agg(
+        F.array_sort(F.collect_list(F.struct("reason_rank", "reason_text")))["reason_text"].alias("reasons"))
+    low, high = REVIEW_RANGE
+    decisions = scored.join(texts, KEY, "left").select(
+        KEY, F.col("score").alias("probability"),
+        F.when(F.col("score") >= APPROVAL_THRESHOLD, "decline").otherwise("approve").alias("decision"),
+        ((F.col("score") >= low) & (F.col("score") < high)).alias("needs_review"),
+        F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons"))
+    sinks.write_parquet(decisions, os.path.join(out_dir, "decisions"))
+    written = sinks.read_parquet(spark, os.path.join(out_dir, "decisions"))
+    sinks.write_parquet(written.where("needs_review"), os.path.join(out_dir, "review"))
+    return written
+
+
+def income_shock_test(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Mean risk and declines among test applicants if everyone's income fell by 0, 10, 20 or 30 percent."""
+    exported = ExportedModel(spark, data_dir, model_dir)
+    cut = F.col("income_cut_percent")
+    applications = (read_table(spark, data_dir, "application_test")
+                    .withColumn("income_cut_percent", F.explode(F.array(*map(F.lit, INCOME_CUTS))))
+                    .withColumn("AMT_INCOME_TOTAL", F.col("AMT_INCOME_TOTAL") - F.col("AMT_INCOME_TOTAL") * cut / 100))
+    declined = F.col("score") >= APPROVAL_THRESHOLD
+    before = F.max(declined & (cut == 0)).over(Window.partitionBy(KEY))
+    scored = exported.score(applications, keep=("income_cut_percent",)).select(
+        cut, "score", declined.alias("declined"), before.alias("before"))
+    return scored.groupBy("income_cut_percent").agg(
+        F.count(F.lit(1)).alias("applicants"), F.avg("score").alias("mean_probability"),
+        F.count_if("declined").alias("declined"),
+        F.count_if(F.expr("declined and not before")).alias("newly_declined"),
+        F.count_if(F.expr("before and not declined")).alias("no_longer_declined"))
+
+
+def decline_reason_coverage(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                             setting: mdl.BoostingSetting | None = None) -> DataFrame:
     """How well the reason table explains declines: per reason text, the declined test applicants
     who receive it, and the share of declined applicants who receive any reason at all."""
     from riskloom.operators import explain
-    declined, given = _declined_and_reasons(spark, data_dir, setting)
-    declined = declined.select(KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    scored, given = _scores_and_reasons(spark, data_dir, model_dir, setting)
+    declined = scored.where(F.col("score") >= APPROVAL_THRESHOLD).select(KEY)
     given = given.persist(StorageLevel.MEMORY_AND_DISK)
     return explain.reason_coverage(given, declined, KEY)

@@ -359,7 +359,8 @@ def prepared_tables(spark: SparkSession, data_dir: str):
           "installments_payments")}
     validation.require_valid_applications(t["application_train"], t["application_test"])
     rollups = hist.history_rollups(t["bureau"], t["previous_application"], t["installments_payments"])
-    rollups = [rollup.persist() for rollup in rollups]
+    shared_dir(spark)
+    rollups = [rollup.checkpoint() for rollup in rollups]
     preparation = fit_preparation(t["application_train"], rollups)
     train_wide = preparation.transform(t["application_train"], rollups)
     test_wide = preparation.transform(t["application_test"], rollups, keep=())
