@@ -120,6 +120,13 @@ def document_windows(documents: DataFrame, bitmap: np.ndarray, widths: list[int]
     return rows.mapInArrow(run, f"doc_id long, n_words long, windows array<{_WINDOW_SQL}>")
 
 
+def _left_join(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join in which the many rows without a key stay spread out instead of meeting in one task."""
+    apart = F.when(F.col(keys[0]).isNull(), F.col("row") + 1).otherwise(0)
+    return (rows.withColumn("apart", apart)
+            .join(other.withColumn("apart", F.lit(0).cast("long")), [*keys, "apart"], "left").drop("apart"))
+
+
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row of ``documents``: words inside benchmark windows, and the items they come from.
 
@@ -137,11 +144,11 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     members = (example.select("item_set", "w.fingerprint", "w.hash").join(windows, ["fingerprint", "hash"])
                .select("item_set", "item_id"))
 
-    found = (document_windows(documents, bitmap, widths)
-             .withColumn("row", F.monotonically_increasing_id())
-             .select("row", "doc_id", "n_words", F.explode_outer("windows").alias("w"))
-             .select("row", "doc_id", "n_words", "w.*")
-             .join(sets, ["fingerprint", "hash"], "left")
+    windowed = (document_windows(documents, bitmap, widths)
+                .withColumn("row", F.monotonically_increasing_id())
+                .select("row", "doc_id", "n_words", F.explode_outer("windows").alias("w"))
+                .select("row", "doc_id", "n_words", "w.*"))
+    found = (_left_join(windowed, sets, ["fingerprint", "hash"])
              .groupBy("row", "doc_id", "n_words")
              .agg(F.array_sort(F.collect_set(F.when(F.col("item_set").isNotNull(), F.struct("start", "width"))))
                   .alias("spans"), F.collect_set("item_set").alias("item_sets")))
@@ -151,9 +158,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.greatest(seen["end"], s["start"] + s["width"]).alias("end"),
             (seen["total"] + F.greatest(F.lit(0), s["start"] + s["width"] - F.greatest(s["start"], seen["end"])))
             .alias("total")), lambda seen: seen["total"])
-    return (found.withColumn("n_hit", covered)
-            .select("row", "doc_id", "n_words", "n_hit", "spans", F.explode_outer("item_sets").alias("item_set"))
-            .join(members, "item_set", "left")
+    by_set = found.withColumn("n_hit", covered).select(
+        "row", "doc_id", "n_words", "n_hit", "spans", F.explode_outer("item_sets").alias("item_set"))
+    return (_left_join(by_set, members, ["item_set"])
             .groupBy("row").agg(*[F.first(c).alias(c) for c in ("doc_id", "n_words", "n_hit", "spans")],
                                 F.array_sort(F.collect_set("item_id")).alias("item_ids"))
             .drop("row"))
