@@ -143,6 +143,18 @@ def attach_history(applications: DataFrame, rollups: list[DataFrame]) -> DataFra
     return applications
 
 
+def zero_without_history(features: DataFrame, rollups: list[DataFrame], names: dict[str, str]) -> DataFrame:
+    """Set a history table's features to 0 for applicants without any row in it.
+
+    ``names`` gives the column of each history feature in ``features``.
+    """
+    for rollup in rollups:
+        known = rollup.select(KEY, F.lit(True).alias("_known"))
+        zeroed = {names[c]: F.when(F.col("_known"), F.col(names[c])).otherwise(0.0) for c in rollup.columns if c != KEY}
+        features = features.join(known, KEY, "left").withColumns(zeroed).drop("_known")
+    return features
+
+
 class HistoryImputer:
     """Fills missing history values with exact medians learned from training rows."""
 

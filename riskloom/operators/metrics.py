@@ -145,6 +145,46 @@ def approval_disparity(rates: DataFrame) -> DataFrame:
                       F.when(F.col("best_rate") != 0, F.col("approval_rate") / F.col("best_rate")).alias("ratio"))
 
 
+def risk_bands(scored: DataFrame, key: str, label: str = "label", score: str = "score", bands: int = 10) -> DataFrame:
+    """Equal-sized bands of rows, riskiest first, with predicted and observed rates.
+
+    Rows are ordered by falling score, ties by key.  Score buckets give each
+    row its place without sorting all rows in one task.
+    """
+    rows = with_ordered_buckets(scored.select(key, label, score), score, "_b", SCORE_BUCKETS)
+    # One row per score bucket.
+    counts = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    riskier = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(riskier), F.lit(0)).alias("_off"),
+                            F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    place = F.row_number().over(Window.partitionBy("_b").orderBy(F.desc(score), key)) - 1
+    placed = rows.join(offsets, "_b").withColumn("_place", F.col("_off") + place)
+    found = placed.groupBy(F.expr(f"int({bands} * _place div _total) + 1").alias("band")).agg(
+        F.count(F.lit(1)).alias("applicants"), F.count_if(F.col(label) == 1).alias("defaulters"),
+        F.min(score).alias("min_probability"), F.max(score).alias("max_probability"),
+        F.avg(score).alias("mean_probability"))
+    so_far = F.sum("defaulters").over(Window.orderBy("band"))
+    return found.select("*", (F.col("defaulters") / F.col("applicants")).alias("default_rate"),
+                        F.try_divide(so_far, F.sum("defaulters").over(Window.partitionBy())).alias("captured_share"))
+
+
+def decisions_by_group(scored: DataFrame, by: str, attributes: list[str], threshold: float,
+                       label: str = "label", score: str = "score") -> DataFrame:
+    """Approvals, wrongly declined non-defaulters and AUC per ``by``, attribute and group.
+
+    Rows without a value of an attribute are left out of it; attribute 'ALL' has all rows.
+    """
+    groups = F.array(F.struct(F.lit("ALL").alias("attribute"), F.lit("ALL").alias("group_value")), *[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in attributes])
+    keys = [by, "attribute", "group_value"]
+    rows = scored.select(by, label, score, F.inline(groups)).where(F.col("group_value").isNotNull())
+    declined = F.col(score) >= threshold
+    rates = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("applicants"), F.avg((~declined).cast("double")).alias("approval_rate"),
+        F.avg(F.when(F.col(label) != 1, declined.cast("double"))).alias("wrong_decline_rate"))
+    return rates.join(roc_auc(rows, label, score, keys).select(*keys, "auc"), keys)
+
+
 def cost_optimal_threshold(sweep: DataFrame, cost_fn: float, cost_fp: float) -> DataFrame:
     """The threshold with the lowest cost_fn x fn + cost_fp x fp, ties to the smaller threshold."""
     costed = sweep.withColumn("cost", F.col("fn") * F.lit(float(cost_fn)) + F.col("fp") * F.lit(float(cost_fp)))

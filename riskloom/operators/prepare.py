@@ -222,6 +222,11 @@ class FeaturePreparation:
         self.column_names = safe_column_names(self.feature_names)
         return self
 
+    def columns_made_from(self, raw_columns) -> list[str]:
+        """Columns of the feature frame that hold or encode one of ``raw_columns``."""
+        made = {n for c, _, n in one_hot_columns(self.vocabulary) if c in raw_columns} | set(raw_columns)
+        return [column for name, column in zip(self.feature_names, self.column_names) if name in made]
+
     def _fill(self, name: str) -> F.Column:
         m = self.medians.get(name)
         c = F.col(name).cast("double")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,9 +43,9 @@ AUDIT_ATTRIBUTES = ["CODE_GENDER", "NAME_EDUCATION_TYPE"]
 class ModelInputs:
     """Fitted preparation plus assembled, checkpointed training (and test) frames."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, with_test: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, with_test: bool = False, inputs: tuple | None = None):
         shared_dir(spark)
-        self.preparation, train_wide, test_wide = pj.prepared_tables(spark, data_dir)
+        self.preparation, train_wide, test_wide = pj.prepared_tables(spark, data_dir, inputs)
         self.feature_cols = self.preparation.column_names
         train = mdl.assemble(mdl.labelled(train_wide), self.feature_cols)
         self.train = train.select(KEY, LABEL, "label", "features", *self.feature_cols).checkpoint(eager=True)
@@ -99,6 +100,52 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cv(ModelInputs(spark, data_dir), lambda train: mdl.DEFAULT_BOOSTING.learner())
 
 
+def leak_free_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold AUCs of the boosting model with all preparation learned from the other folds only.
+
+    ``optimism`` is what a preparation learned from all training rows adds to the AUC of the fold.
+    """
+    train, test, rollups = inputs = pj.preparation_inputs(spark, data_dir)
+    folds = sampling.stratified_folds(train, LABEL, KEY, FOLDS, SEED).checkpoint()
+
+    def one(fold: int) -> tuple:
+        others, held_out = (folds.where(part).drop("fold") for part in (F.col("fold") != fold, F.col("fold") == fold))
+        preparation = pj.fit_preparation(others, rollups)
+        fit, scored = (mdl.assemble(mdl.labelled(preparation.transform(rows, rollups)), preparation.column_names)
+                       .select("label", "features").checkpoint() for rows in (others, held_out))
+        auc = metrics.roc_auc(mdl.fit_and_score(mdl.DEFAULT_BOOSTING.learner(), fit, scored)).first()
+        return fold, auc["positives"] + auc["negatives"], auc["auc"]
+
+    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+        own = spark.createDataFrame(list(pool.map(one, range(FOLDS))), "fold int, fold_rows long, auc double")
+    shared = _cv(ModelInputs(spark, data_dir, inputs=inputs), lambda rows: mdl.DEFAULT_BOOSTING.learner())
+    return own.join(shared.select("fold", F.col("auc").alias("shared_auc")), "fold").withColumn(
+        "optimism", F.col("shared_auc") - F.col("auc"))
+
+
+def history_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the history tables add to the AUC, with medians or zeros for applicants without history."""
+    sources = pj.preparation_inputs(spark, data_dir)
+    inputs = ModelInputs(spark, data_dir, inputs=sources)
+    names = dict(zip(inputs.preparation.feature_names, inputs.preparation.column_names))
+    history = [names[c] for c in hist.HISTORY_FEATURES]
+    application = [c for c in inputs.feature_cols if c not in history]
+    folds = inputs.folds().drop("features")
+    feature_sets = {
+        "application_only": (folds, application),
+        "history_median": (folds, inputs.feature_cols),
+        "history_zero": (hist.zero_without_history(folds, sources[2], names), inputs.feature_cols),
+    }
+    rows = []
+    for name, (data, columns) in feature_sets.items():
+        data = mdl.assemble(data, columns).select("label", "features", "fold").checkpoint()
+        cv = mdl.cross_validated_auc(data, lambda train: mdl.DEFAULT_BOOSTING.learner(), "fold", FOLDS)
+        rows.append((name, *cv.agg(F.avg("auc"), F.stddev_pop("auc")).first()))
+    base = rows[0][1]
+    return spark.createDataFrame(rows, "feature_set string, mean_auc double, std_auc double").withColumn(
+        "gain", F.col("mean_auc") - F.lit(base))
+
+
 def _weighted(train: DataFrame) -> DataFrame:
     return sampling.with_class_weights(train, LABEL)
 
@@ -178,11 +225,19 @@ class HoldoutModel:
     def __init__(self, spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None):
         self.inputs = ModelInputs(spark, data_dir)
         self.setting = setting or mdl.DEFAULT_BOOSTING
-        split = self.inputs.split().persist(StorageLevel.MEMORY_AND_DISK)
+        self.split = split = self.inputs.split().persist(StorageLevel.MEMORY_AND_DISK)
         self.model = self.setting.learner().fit(split.where(F.col("part") == "fit"))
         self.holdout = mdl.default_probability(
             self.model.transform(split.where(F.col("part") == "holdout"))).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def without(self, raw_columns: list[str]) -> DataFrame:
+        """Holdout probabilities of the same model fitted without anything made from ``raw_columns``."""
+        left_out = self.inputs.preparation.columns_made_from(raw_columns)
+        columns = [c for c in self.inputs.feature_cols if c not in left_out]
+        rows = mdl.assemble(self.split.drop("features"), columns)
+        return mdl.fit_and_score(self.setting.learner(), rows.where(F.col("part") == "fit"),
+                                 rows.where(F.col("part") == "holdout"))
+
 
 def tuned_model_holdout(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None) -> DataFrame:
     """Exact holdout AUC of the tuned boosting setting fitted on the 80% part."""
@@ -210,6 +265,22 @@ def model_approval_audit(spark: SparkSession, data_dir: str, setting: mdl.Boosti
         "attribute", "group_value", "applicants", "approval_rate", "gap")
 
 
+def attribute_exclusion_audit(spark: SparkSession, data_dir: str,
+                              setting: mdl.BoostingSetting | None = None) -> DataFrame:
+    """Holdout decisions at cut-off 0.15 by group, with and without gender and education as inputs."""
+    h = HoldoutModel(spark, data_dir, setting)
+    scores = {"full": h.holdout, "excluded": h.without(AUDIT_ATTRIBUTES)}
+    full, excluded = (rows.select(KEY, "label", "score", F.lit(name).alias("model")) for name, rows in scores.items())
+    raw = read_table(spark, data_dir, "application_train").select(KEY, *AUDIT_ATTRIBUTES)
+    return metrics.decisions_by_group(full.unionByName(excluded).join(raw, KEY, "left"), "model",
+                                      AUDIT_ATTRIBUTES, APPROVAL_THRESHOLD)
+
+
+def risk_band_calibration(spark: SparkSession, data_dir: str, setting: mdl.BoostingSetting | None = None) -> DataFrame:
+    """Predicted and observed default rates of the holdout in ten bands, riskiest first."""
+    return metrics.risk_bands(HoldoutModel(spark, data_dir, setting).holdout, KEY)
+
+
 def fit_default_model(inputs: ModelInputs, setting: mdl.BoostingSetting | None = None):
     return (setting or mdl.DEFAULT_BOOSTING).learner().fit(inputs.train)
 

@@ -22,7 +22,7 @@ from riskloom.operators import prepare as prep
 from riskloom.operators import validation
 from riskloom.session import scratch_path, shared_dir
 from riskloom.sources import sinks
-from riskloom.sources.tables import TABLE_SCHEMAS, read_table
+from riskloom.sources.tables import HISTORY_TABLES, TABLE_SCHEMAS, read_table
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 
@@ -347,24 +347,27 @@ def fit_preparation(train: DataFrame, rollups: list[DataFrame]) -> prep.FeatureP
     return prep.FeaturePreparation().fit(train, rollups)
 
 
-def prepared_tables(spark: SparkSession, data_dir: str):
-    """Fit the preparation on train and return (preparation, train wide, test wide).
+def preparation_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Train and test applications and the history rollups, computed once for all that use them.
 
     The intake checks run first and stop the preparation on missing or
-    repeated keys, keys in both tables or unusable labels.  The rollups are
-    computed once and shared by both tables.
+    repeated keys, keys in both tables or unusable labels.
     """
-    t = {n: read_table(spark, data_dir, n) for n in
-         ("application_train", "application_test", "bureau", "previous_application",
-          "installments_payments")}
-    validation.require_valid_applications(t["application_train"], t["application_test"])
-    rollups = hist.history_rollups(t["bureau"], t["previous_application"], t["installments_payments"])
+    train, test = _apps(spark, data_dir)
+    validation.require_valid_applications(train, test)
     shared_dir(spark)
-    rollups = [rollup.checkpoint() for rollup in rollups]
-    preparation = fit_preparation(t["application_train"], rollups)
-    train_wide = preparation.transform(t["application_train"], rollups)
-    test_wide = preparation.transform(t["application_test"], rollups, keep=())
-    return preparation, train_wide, test_wide
+    rollups = hist.history_rollups(*(read_table(spark, data_dir, name) for name in HISTORY_TABLES))
+    return train, test, [rollup.checkpoint() for rollup in rollups]
+
+
+def prepared_tables(spark: SparkSession, data_dir: str, inputs: tuple | None = None):
+    """Fit the preparation on train and return (preparation, train wide, test wide).
+
+    ``inputs`` takes the result of ``preparation_inputs`` where a job has it already.
+    """
+    train, test, rollups = inputs or preparation_inputs(spark, data_dir)
+    preparation = fit_preparation(train, rollups)
+    return preparation, preparation.transform(train, rollups), preparation.transform(test, rollups, keep=())
 
 
 def feature_tables_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
