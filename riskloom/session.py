@@ -14,8 +14,9 @@ def build_session(app_name: str = "riskloom", master: str | None = None,
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time; skew-join splitting handles hot applicant keys.  The web UI is
-    off because the jobs are batch jobs.
+    run time; skew-join splitting handles hot applicant keys.  Stream state is
+    kept in RocksDB, which spills to disk.  The web UI is off because the jobs
+    are batch jobs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +27,8 @@ def build_session(app_name: str = "riskloom", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

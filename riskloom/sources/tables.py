@@ -113,10 +113,8 @@ def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES) -> dict[st
     return {n: read_table(spark, data_dir, n) for n in names}
 
 
-# Text that pandas' CSV reader treats as missing by default; 'XNA' is a value.
-CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-                   "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-                   "nan", "null")
+# Fields that mean "missing" in delivered files; 'XNA' is a value.
+CSV_NULL_TOKENS = ("", "#N/A", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:

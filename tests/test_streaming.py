@@ -44,13 +44,15 @@ def test_instalment_stream_survives_restart(spark, sf0001, tmp_path):
     _merge_to(parts[:2], source, "early")
     q = installments.start_installment_rollup_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
-    first = spark.read.parquet(out).select("batch_id").distinct().count()
-    assert first >= 2
+    assert len(q.recentProgress) >= 2
+    early = spark.read.parquet(source)
+    _compare(installments.current_rollup(spark, out), hist.installment_rollup(early))
     # New files arrive while the stream is stopped; the restart picks up only those.
     _merge_to(parts[2:], source, "late")
     q = installments.start_installment_rollup_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     _compare(installments.current_rollup(spark, out), hist.installment_rollup(inst))
+    assert sorted(os.listdir(out)) == ["table-0", "table-1"]
 
 
 def test_scoring_stream_equals_batch(spark, sf0001, tmp_path):
