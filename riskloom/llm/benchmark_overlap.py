@@ -122,9 +122,10 @@ def document_windows(documents: DataFrame, bitmap: np.ndarray, widths: list[int]
 
 def _left_join(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """Left join in which the many rows without a key stay spread out instead of meeting in one task."""
-    apart = F.when(F.col(keys[0]).isNull(), F.col("row") + 1).otherwise(0)
-    return (rows.withColumn("apart", apart)
-            .join(other.withColumn("apart", F.lit(0).cast("long")), [*keys, "apart"], "left").drop("apart"))
+    spread = rows.withColumn("keyed", F.col(keys[0]).isNotNull()).withColumn(keys[0], F.coalesce(keys[0], "row"))
+    # A row number may equal a key by chance; what it finds does not count.
+    found = {c: F.when(F.col("keyed"), F.col(c)) for c in other.columns if c not in keys}
+    return spread.join(other, keys, "left").withColumns(found).drop("keyed")
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
