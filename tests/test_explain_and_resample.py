@@ -141,3 +141,10 @@ def test_projection_ranks_split_a_value_held_by_a_third_of_rows(spark, monkeypat
     assert got == want
     pieces = resample._rank_buckets(df, "v", "k").groupBy("_bk", "_sub").count().collect()
     assert max(r["count"] for r in pieces) <= 4 * max(100, len(values) // 21)
+
+
+def test_threshold_position_among_many_splits(spark):
+    splits = [float(k) for k in range(3000)]
+    rows = spark.createDataFrame([(-1.0,), (0.0,), (1499.5,), (9999.0,)], "v double")
+    got = rows.select(resample._threshold_index(F.col("v"), splits)).collect()
+    assert [r[0] for r in got] == [0, 1, 1500, 3000]
