@@ -27,67 +27,87 @@ RAW = frozenset("script style textarea title iframe noembed noframes xmp".split(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 # Elements that never hold article text.
-LEFT_OUT = frozenset("head nav footer aside form button select noscript template dialog menu svg math object "
+LEFT_OUT = frozenset("head nav footer aside button select noscript template dialog menu svg math object "
                      "audio video canvas".split()) | RAW
-LEFT_OUT_ROLES = frozenset("navigation banner complementary contentinfo dialog alert alertdialog search form menu "
+LEFT_OUT_ROLES = frozenset("navigation banner complementary contentinfo dialog alert alertdialog search menu "
                            "menubar toolbar".split())
 # Parts of class names and ids of page furniture.
 FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                       "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation "
                       "newsletter notice notices pagination popup promo promoted recommended related replies respond "
                       "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# A name with one of these tells how an element is laid out, not what it is: has-sidebar, comments-open.
+STATES = frozenset("has with without no open closed enabled disabled".split())
+HEADER = frozenset(("header",))
+# With one of these a header is the article's own: entry-header.
+ARTICLE_PARTS = frozenset("article content entry post story".split())
+# An element whose parts include one of these is the frame of the page, and a header in it the site's.
+FRAME_PARTS = frozenset("footer menu nav navbar navigation sidebar".split())
 ARTICLE = frozenset(("article", "main"))
 # Opening one of these ends an open element of the same group.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article main section div body html".split())
 SIBLING_SHARE = 0.2
+ARTICLE_SHARE = 0.25  # of the page's text, from which an <article> or <main> shows that what is around it is no furniture
+WRAPPER_SHARE = 0.5  # of the page's text, over which a name such as content-sidebar-wrap or a form is no furniture
+BODY_SHARE, BODY_CHARACTERS = 0.9, 500  # the same for names of furniture alone, such as sidebar
 
 
 class Element:
-    __slots__ = ("tag", "parent", "left_out", "in_article", "score", "characters", "link_characters")
+    __slots__ = ("tag", "parent", "left_out", "in_article", "names", "frame", "around", "score", "characters",
+                 "link_characters")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool):
+    def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
-        self.left_out = left_out or (parent is not None and parent.left_out)
+        found = {}
+        if attributes.strip():
+            found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTES.finditer(attributes)}
+        self.left_out = (parent is not None and parent.left_out) or _is_left_out(tag, found)
         self.in_article = tag in ARTICLE or (parent is not None and parent.in_article)
+        self.names = frozenset() if self.left_out else _furniture_names(tag, found, self.in_article)
+        self.frame, self.around = False, frozenset()
+        if parent is not None and (tag in FRAME_PARTS or any(n <= FRAME_PARTS for n in self.names)):
+            parent.frame = True
         self.score, self.characters, self.link_characters = 0.0, 0, 0
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in LEFT_OUT or (tag == "header" and not in_article):
-        return True
-    if not attributes.strip():
-        return False
-    found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTES.finditer(attributes)}
-    if "hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in LEFT_OUT_ROLES:
-        return True
+def _is_left_out(tag: str, found: dict[str, str]) -> bool:
+    return (tag in LEFT_OUT or "hidden" in found or found.get("aria-hidden") == "true"
+            or found.get("role") in LEFT_OUT_ROLES
+            or (tag not in ARTICLE and tag != "body" and tag != "html"
+                and bool(re.search(r"display\s*:\s*none", found.get("style", "")))))
+
+
+def _furniture_names(tag: str, found: dict[str, str], in_article: bool) -> frozenset[frozenset[str]]:
+    """What may mark an element as furniture, each as a set of words: its class names, its id, its tag."""
     if tag in ARTICLE or tag == "body" or tag == "html":
-        return False
-    names = re.split(r"[^a-z]+", found.get("class", "") + " " + found.get("id", ""))
-    return not FURNITURE.isdisjoint(names) or bool(re.search(r"display\s*:\s*none", found.get("style", "")))
+        return frozenset()
+    names = {frozenset(re.findall("[a-z]+", name))
+             for name in (found.get("class", "") + " " + found.get("id", "")).split()}
+    own_header = in_article or any(HEADER < name and name & ARTICLE_PARTS for name in names)
+    names = {n for n in names if n & FURNITURE and not n & STATES}
+    if tag == "form" or found.get("role") == "form":
+        names.add(frozenset(("form",)))
+    if tag == "header":
+        names.add(HEADER)
+    return frozenset(n for n in names if n & FURNITURE != HEADER or not own_header)
 
 
-def text_runs(page: str) -> list[tuple[Element, str]]:
-    """The page's blocks of text outside page furniture, each with the block element around it."""
-    root = Element("", None, False)
-    stack, runs, pieces, links = [root], [], [], 0
-    linked = 0
+Block = tuple[Element, list[tuple[Element, str, bool]]]
+
+
+def parse_page(page: str) -> tuple[list[Element], list[Block]]:
+    """The page's elements in order, and its blocks of text: the block element, and pieces (element, text, linked)."""
+    elements = [Element("", None)]
+    stack, blocks, pieces, links = elements[:], [], [], 0
     at = 0
 
     def end_block() -> None:
-        nonlocal linked
-        text = " ".join("".join(pieces).split())
-        if text:
-            around = next(e for e in reversed(stack) if e.tag not in INLINE)
-            runs.append((around, text))
-            element = around
-            while element is not None:
-                element.characters += len(text)
-                element.link_characters += min(linked, len(text))
-                element = element.parent
-        pieces.clear()
-        linked = 0
+        nonlocal pieces
+        if pieces:
+            blocks.append((next(e for e in reversed(stack) if e.tag not in INLINE), pieces))
+            pieces = []
 
     while match := _TOKENS.match(page, at):
         at = match.end()
@@ -95,13 +115,11 @@ def text_runs(page: str) -> list[tuple[Element, str]]:
         if tag is None:
             token = match[0]
             if (token[0] != "<" or token == "<") and not stack[-1].left_out:
-                text = html.unescape(token)
-                pieces.append(text)
-                linked += len(text) if links else 0
+                pieces.append((stack[-1], html.unescape(token), links > 0))
             continue
         tag = tag.lower()
         if tag == "br":
-            pieces.append(" ")
+            pieces.append((stack[-1], " ", False))
             continue
         if tag not in INLINE and tag != "script" and tag != "style":
             end_block()
@@ -128,9 +146,73 @@ def text_runs(page: str) -> list[tuple[Element, str]]:
                 break
             if stack[depth].tag in SCOPES:
                 break
-        stack.append(Element(tag, stack[-1], _is_furniture(tag, match[3], stack[-1].in_article)))
+        stack.append(Element(tag, stack[-1], match[3]))
+        elements.append(stack[-1])
         links += tag == "a"
     end_block()
+    return elements, blocks
+
+
+def leave_out_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark the elements that their names show to be furniture, unless they hold the article."""
+    pieces = [(element, len(text.strip())) for _, block in blocks for element, text, linked in block if not linked]
+    held = dict.fromkeys(elements, 0)
+    for element, size in pieces:
+        held[element] += size
+    for element in reversed(elements[1:]):
+        held[element.parent] += held[element]
+    named = {}  # how many elements with such names are around each element
+    for element in elements:
+        named[element] = named.get(element.parent, 0) + bool(element.names)
+    for tag in ARTICLE:
+        # Comments and teasers can be <article> too; the article itself has the fewest names around it.
+        found = [e for e in elements if e.tag == tag and held[e] and held[e] >= ARTICLE_SHARE * held[elements[0]]]
+        holder = min(found, key=lambda e: (named[e], -held[e]), default=None)
+        while holder is not None:
+            holder.names = frozenset()
+            holder = holder.parent
+    for element in elements[1:]:
+        parent = element.parent
+        if element.names and not (element.frame or parent.frame or parent.tag in ("", "html", "body")):
+            element.names = frozenset(n for n in element.names if n & FURNITURE != HEADER)
+        element.around = parent.around | element.names if element.names else parent.around
+
+    # Names are judged by all the text they cover, since some site builders name every paragraph a widget.
+    texts: dict[frozenset, int] = {}
+    for element, size in pieces:
+        texts[element.around] = texts.get(element.around, 0) + size
+    covered = {name: sum(size for around, size in texts.items() if name in around)
+               for name in {n for e in elements for n in e.names}}
+    furniture = set()
+    for name in sorted(covered, key=lambda n: (not n <= FURNITURE, covered[n], sorted(n))):
+        total, own = sum(texts.values()), sum(size for around, size in texts.items() if name in around)
+        if name <= FURNITURE:
+            holds_article = own > BODY_SHARE * total and own >= BODY_CHARACTERS
+        else:
+            holds_article = own > WRAPPER_SHARE * total
+        if not holds_article:
+            furniture.add(name)
+            texts = {around: size for around, size in texts.items() if name not in around}
+    for element in elements:
+        element.left_out = element.left_out or not furniture.isdisjoint(element.around)
+
+
+def text_runs(page: str) -> list[tuple[Element, str]]:
+    """The page's blocks of text outside page furniture, each with the block element around it."""
+    elements, blocks = parse_page(page)
+    leave_out_furniture(elements, blocks)
+    runs = []
+    for around, pieces in blocks:
+        pieces = [(text, linked) for element, text, linked in pieces if not element.left_out]
+        text = " ".join("".join(text for text, _ in pieces).split())
+        if text:
+            runs.append((around, text))
+            linked = min(sum(len(text) for text, linked in pieces if linked), len(text))
+            element = around
+            while element is not None:
+                element.characters += len(text)
+                element.link_characters += linked
+                element = element.parent
     return runs
 
 

@@ -121,3 +121,27 @@ def test_labeller_on_held_out_documents(spark, data_root):
 ])
 def test_main_text(page, text):
     assert page_text.main_text(page) == text
+
+
+# Made-up pages; the words stand for an article and what is around it.
+STORY = "<h1>Title</h1><p>First, with a comma.</p><p>Second, with another one.</p>"
+STORY_TEXT = "Title\nFirst, with a comma.\nSecond, with another one."
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='content-sidebar-wrap'><main>{STORY}</main><div class='sidebar'><p>Aside</p></div></div>",
+    f"<div class='layout has-sidebar'><div id=post>{STORY}</div><div class='sidebar'><p>Aside</p></div></div>",
+    f"<body><form id=aspnetForm action='/'><input name=state><div id=post>{STORY}</div></form></body>",
+    f"<div class='sidebar'><article>{STORY}</article></div>",
+    f"<div class='post comments-open'>{STORY}</div><div id=comments>{'<p>Nice, very nice, thanks.</p>' * 9}</div>",
+    f"<article><header class='entry-header'>{STORY.replace('</h1>', '</h1></header>')}<p class='ad'>Buy</p></article>",
+    f"<body><header><h1>Site</h1></header><div id=post><header>{STORY.replace('</h1>', '</h1></header>')}</div></body>",
+    f"<main>{STORY}</main><div class='related'><article><p>Other, short</p></article></div>",
+    "".join(f"<div class='page-widget'>{part}</div>" for part in STORY.replace("><", ">\n<").split("\n")),
+])
+def test_names_around_the_article_do_not_remove_it(page):
+    assert page_text.main_text(page) == STORY_TEXT
+
+
+def test_pages_of_furniture_alone_are_empty():
+    assert page_text.main_text("<nav>Home</nav><div class='ad'>Buy</div><div id=comments><p>Nice, thanks.</p></div>") == ""
