@@ -1,8 +1,9 @@
 """Main-text extraction from HTML pages by scoring the element tree.
 
 Each paragraph passes points for its length and commas to the elements around it, fewer with each level.
-An element's points are discounted by the share of its text that is links.  The best element and those of
-its siblings that score well too hold the article.
+An element's points are discounted by the share of its text that is links.  The <main> or <article> around the
+best element holds the article.  On a page without these, all text belongs to it that is neither furniture nor
+mostly links.
 """
 
 from __future__ import annotations
@@ -197,8 +198,8 @@ def leave_out_furniture(elements: list[Element], blocks: list[Block]) -> None:
         element.left_out = element.left_out or not furniture.isdisjoint(element.around)
 
 
-def text_runs(page: str) -> list[tuple[Element, str]]:
-    """The page's blocks of text outside page furniture, each with the block element around it."""
+def text_runs(page: str) -> list[tuple[Element, str, bool]]:
+    """The page's blocks of text outside page furniture: the block element, the text, whether it is mostly links."""
     elements, blocks = parse_page(page)
     leave_out_furniture(elements, blocks)
     runs = []
@@ -206,8 +207,8 @@ def text_runs(page: str) -> list[tuple[Element, str]]:
         pieces = [(text, linked) for element, text, linked in pieces if not element.left_out]
         text = " ".join("".join(text for text, _ in pieces).split())
         if text:
-            runs.append((around, text))
             linked = min(sum(len(text) for text, linked in pieces if linked), len(text))
+            runs.append((around, text, 2 * linked > len(text)))
             element = around
             while element is not None:
                 element.characters += len(text)
@@ -222,7 +223,7 @@ def main_text(page: str) -> str:
     if not runs:
         return ""
     scored = {}
-    for element, text in runs:
+    for element, text, _ in runs:
         points = 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)
         # A paragraph's points go to what holds it; text straight inside a container counts for that.
         holder, level = (element.parent if element.tag not in SCOPES and element.parent else element), 1
@@ -232,24 +233,37 @@ def main_text(page: str) -> str:
             holder, level = holder.parent, level * 2 if level == 1 else level + 2
     value = lambda e: e.score * (1 - e.link_characters / max(e.characters, 1))
     best = max(scored.values(), key=value)  # the first met among equals
-    inside = best
-    while inside is not None and inside.tag not in ARTICLE:
-        inside = inside.parent
-    best = inside or best
-    least = SIBLING_SHARE * value(best)
-
-    def kept(element: Element) -> bool:
+    marked = None
+    holders = set()  # the best element and all around it
+    element = best
+    while element is not None:
+        holders.add(element)
+        marked = element if element.tag in ARTICLE else marked
+        element = element.parent
+    least = SIBLING_SHARE * value(marked) if marked else 0
+
+    def kept_beside_marked(element: Element) -> bool:
         while element is not None:
-            if element is best:
+            if element is marked:
                 return True
-            if element.parent is best.parent and best.parent is not None:
+            if element.parent is marked.parent:
                 heading = re.fullmatch("h[1-6]", element.tag) is not None
                 return heading or value(element) >= least > 0 or (
                     element.tag == "p" and element.characters > 80 and element.link_characters * 4 < element.characters)
             element = element.parent
         return False
 
-    return "\n".join(text for element, text in runs if kept(element))
+    def kept_on_page(element: Element, mostly_links: bool) -> bool:
+        above = element
+        while above not in holders:
+            # A paragraph is judged by itself; other text, as a list's title, goes with what is around it.
+            mostly_links |= element.tag != "p" and 2 * above.link_characters > above.characters
+            above = above.parent
+        heading = re.fullmatch("h[1-6]", element.tag) is not None and element.parent in holders
+        return above is best or heading or not mostly_links
+
+    return "\n".join(text for element, text, mostly_links in runs
+                     if (kept_beside_marked(element) if marked else kept_on_page(element, mostly_links)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

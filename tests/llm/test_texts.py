@@ -145,3 +145,18 @@ def test_names_around_the_article_do_not_remove_it(page):
 
 def test_pages_of_furniture_alone_are_empty():
     assert page_text.main_text("<nav>Home</nav><div class='ad'>Buy</div><div id=comments><p>Nice, thanks.</p></div>") == ""
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div id=post><div>{long}</div><div><p>Short last paragraph.</p></div></div>", "{long}\nShort last paragraph."),
+    ("<div><div><h1>Title</h1></div><div><div>{long}</div></div></div><div><p>End.</p></div>", "Title\n{long}\nEnd."),
+    ("<div>{long}</div><div><h4>More</h4><ul><li><a href=a>Another page</a><li><a href=b>A third</a></ul></div>", "{long}"),
+    ("<div>{long}</div><div><p>End.</p><ul><li><a href=a>Another page</a></ul></div>", "{long}\nEnd."),
+    ("<div>{long}<ul><li><a href=a>A source</a></ul></div><p>End.</p>", "{long}\nA source\nEnd."),
+    ("<a href=a>Home</a> | <a href=b>News</a><div>{long}</div>", "{long}"),
+    ("<main><div><h1>Title</h1></div><article>{long}</article><p>End.</p></main>", "Title\n{long}\nEnd."),
+])
+def test_short_parts_of_the_article_stay(page, text):
+    paragraphs = ["A long paragraph, with commas, and more. " * 9] * 5
+    found = page_text.main_text(page.format(long="".join(f"<p>{p}</p>" for p in paragraphs)))
+    assert found == text.format(long="\n".join(p.strip() for p in paragraphs))
