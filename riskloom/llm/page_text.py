@@ -27,9 +27,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+# Formulas stand inside a line as well; their annotations repeat them in another notation.
+FORMULA = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+                    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+                    "munderover none semantics annotation annotation-xml".split())
+INLINE |= FORMULA
 # Elements that never hold article text.
-LEFT_OUT = frozenset("head nav footer aside button select noscript template dialog menu svg math object "
-                     "audio video canvas".split()) | RAW
+LEFT_OUT = frozenset("head nav footer aside button select noscript template dialog menu svg object "
+                     "audio video canvas annotation annotation-xml".split()) | RAW
 LEFT_OUT_ROLES = frozenset("navigation banner complementary contentinfo dialog alert alertdialog search menu "
                            "menubar toolbar".split())
 # Parts of class names and ids of page furniture.
@@ -124,6 +129,8 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
             continue
         if tag not in INLINE and tag != "script" and tag != "style":
             end_block()
+        if tag == "mtd" or tag == "mspace":
+            pieces.append((stack[-1], " ", False))
         if match[1]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:

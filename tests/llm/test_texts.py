@@ -116,6 +116,8 @@ def test_labeller_on_held_out_documents(spark, data_root):
 
 @pytest.mark.parametrize("page, text", [
     ("", ""), ("plain &amp; text", "plain & text"), ("<p>a<script>if(a<b)</script>b", "ab"), ("<!-- <p>x", ""),
+    ("<p>If <math><semantics><mrow><mi>x</mi><mo>&gt;</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>"
+     "x \\gt 2</annotation></semantics></math>, stop.</p>", "If x>2, stop."),
     ("<nav><a href='/'>Home</a></nav><div id=post><h2>T</h2><p>one,\n two<p>three &lt;b&gt;</div>"
      "<div class='comments'><p>c, c, c, c</div><footer>f</footer>", "T\none, two\nthree <b>"),
 ])
