@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskloom.llm.support import read_table
+from riskloom.llm.support import numbered_rows, read_table
 from riskloom.llm.words import LETTERS_AND_DIGITS, TextBlock, mix, starts_with_room, text_blocks, \
     window_hashes
 
@@ -168,9 +168,10 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, with all their columns; rows without an id stay."""
-    found = find_overlaps(documents, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    """The rows without any benchmark window, with all their columns, whether or not their ids are unique."""
+    rows, number = numbered_rows(documents)
+    found = find_overlaps(rows.select(F.col(number).alias("doc_id"), "text"), benchmark).where("n_hit > 0")
+    return rows.join(found.select(F.col("doc_id").alias(number)), number, "left_anti").drop(number)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.support import read_table
+from riskloom.llm.support import numbered_rows, read_table
 from riskloom.session import scratch_path
 
 SHINGLE_WORDS = 4
@@ -231,14 +231,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with all its columns.
+    """The row with the smallest id of each near-duplicate group, with all its columns.
 
-    Of rows that repeat an id one stays.  Rows without an id all stay, as no group can name them.
+    Rows are judged by their texts alone, also those that repeat an id or have none.  A null id counts as larger
+    than every other.
     """
-    groups = near_duplicate_groups(documents, shingle_words, bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(documents.where("doc_id is null")))
+    rows, number = numbered_rows(documents)
+    groups = near_duplicate_groups(rows.select(F.col(number).alias("doc_id"), "text"), shingle_words, bits)
+    ids = rows.select(F.col(number).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+            .select(F.col("first.row").alias(number)))
+    return rows.join(kept, number, "left_semi").drop(number)
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
-from riskloom.llm import near_duplicates, repeated_passages, suffix_repeats
+from riskloom.llm import benchmark_overlap, near_duplicates, repeated_passages, suffix_repeats
 
 LAST = 1 << 63
 
@@ -110,7 +110,21 @@ def test_one_document_of_each_group_stays(documents, corpus):
     by_id = {r.doc_id: r.component_id for r in groups.collect()}
     assert by_id[11] == by_id[13] == 0 and by_id[1] == by_id[2] == by_id[4] == 1
     kept = [r.doc_id for r in near_duplicates.keep_one_of_each_group(documents).collect()]
-    assert sorted(k for k in kept if k is not None) == sorted(set(by_id.values()) - {None}) and None in kept
+    assert None not in kept and sorted(kept) == sorted(set(by_id.values()))  # the row without an id is a copy
+
+
+def test_rows_are_kept_by_text_when_ids_repeat_or_are_missing(spark):
+    texts = [" ".join(f"{w}{k}" for k in range(30)) for w in ("one", "two", "three", "four")]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0]), (2, texts[3])]
+    documents = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, Row string").repartition(3)
+    kept = near_duplicates.keep_one_of_each_group(documents)
+    assert kept.columns == documents.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, texts[0]), (1, texts[1]), (None, texts[2]), (2, texts[3])])
+    benchmark = spark.createDataFrame([(1, texts[1]), (2, texts[2])], "item_id long, text string")
+    clean = benchmark_overlap.drop_contaminated(documents, benchmark)
+    assert clean.columns == documents.columns
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == Counter([(1, texts[0]), (None, texts[0]), (2, texts[3])])
 
 
 def test_empty_tables(documents):
