@@ -4,7 +4,7 @@ import pytest
 
 from riskloom.plans import decision_jobs, history_jobs, preparation_jobs, profile_jobs, sampling_jobs
 
-from conftest import assert_frames_match, duck
+from sql_results import assert_frames_match, duck
 
 JOBS = [
     (history_jobs, "bureau_rollup"), (history_jobs, "previous_application_rollup"),
