@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators import metrics
+from riskloom.operators import boosting, metrics
 
 SEED = 42
 PARALLEL_FITS = 8
@@ -39,7 +39,7 @@ def labelled(df: DataFrame, label: str = "TARGET") -> DataFrame:
 
 @dataclass(frozen=True)
 class BoostingSetting:
-    """One gradient-boosting configuration (``min_split_rows`` is not supported by MLlib)."""
+    """One gradient-boosting configuration (the search heeds ``min_split_rows``, MLlib has no counterpart)."""
     n_trees: int = 50
     learning_rate: float = 0.1
     max_depth: int = 3
@@ -114,12 +114,13 @@ def cross_validated_auc(data: DataFrame, make_learner, fold_col: str = "fold", k
 
 
 def boosting_grid() -> list[BoostingSetting]:
-    """The search space: trees, ten rates from 0.01 to 0.2, depths and minimum leaf rows."""
+    """The search space: trees, ten rates from 0.01 to 0.2, depths and minimum rows of a leaf and of a split."""
     trees = [50, 100, 150, 200]
     rates = [float(x) for x in np.linspace(0.01, 0.2, 10)]
     depths = [2, 3, 4, 5]
     leaves = [1, 2, 4]
-    return [BoostingSetting(t, r, d, l) for t, r, d, l in itertools.product(trees, rates, depths, leaves)]
+    splits = [2, 5, 10]
+    return [BoostingSetting(*values) for values in itertools.product(trees, rates, depths, leaves, splits)]
 
 
 def draw_settings(n: int = 20, seed: int = SEED) -> list[BoostingSetting]:
@@ -138,23 +139,10 @@ class SearchResult:
         return best[1]
 
 
-def randomized_search(data: DataFrame, settings: list[BoostingSetting], fold_col: str = "fold", k: int = 3,
-                      parallel: int = PARALLEL_FITS) -> SearchResult:
-    """Mean exact fold AUC of every setting; all (setting, fold) fits run from one thread pool."""
-    jobs = [(i, s, f) for i, s in enumerate(settings) for f in range(k)]
-
-    def one(job):
-        i, s, f = job
-        scored = fit_and_score(s.learner(), data.where(F.col(fold_col) != f), data.where(F.col(fold_col) == f))
-        return i, metrics.roc_auc(scored, "label", "score").collect()[0]["auc"]
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        aucs = list(pool.map(one, jobs))
-    per_setting: dict[int, list[float]] = {}
-    for i, a in aucs:
-        per_setting.setdefault(i, []).append(a)
-    trials = []
-    for i, s in enumerate(settings):
-        vals = [a for a in per_setting.get(i, []) if a is not None]
-        trials.append((i + 1, s, float(np.mean(vals)) if vals else None))
-    return SearchResult(trials)
+def randomized_search(data: DataFrame, settings: list[BoostingSetting], fold_col: str = "fold", k: int = 3) -> SearchResult:
+    """Mean exact fold AUC of every setting on a bounded sample; each (setting, fold) fit is one task."""
+    sample = boosting.bounded_sample(data, fold=fold_col)
+    options = [{name: value for name, value in asdict(s).items() if value is not None} for s in settings]
+    means = {row["trial"]: row["mean_auc"] for row in boosting.search_scores(data.sparkSession, sample, options, k)
+             .groupBy("trial").agg(F.avg("auc").alias("mean_auc")).collect()}
+    return SearchResult([(trial, setting, means.get(trial)) for trial, setting in enumerate(settings, 1)])

@@ -176,13 +176,10 @@ def model_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_boosting(inputs: ModelInputs) -> mdl.SearchResult:
     """Twenty seeded grid settings scored by mean 3-fold AUC on a stratified 5,000-row subsample.
 
-    The subsample has a fixed maximum size, so it is gathered into a single
-    partition: each of the 60 fits then runs as one task per stage, and the
-    thread pool keeps all executors busy.
+    The subsample has a fixed maximum size, so every task holds all of it and trains one setting on one fold.
     """
     sub = sampling.stratified_subsample(inputs.train, LABEL, KEY, SUBSAMPLE_SIZE, SEED)
-    folds = sampling.stratified_folds(sub, LABEL, KEY, FOLDS, SEED).select("label", "features", "fold")
-    folds = folds.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = sampling.stratified_folds(sub, LABEL, KEY, FOLDS, SEED)
     return mdl.randomized_search(folds, mdl.draw_settings(SEARCH_TRIALS, SEED), "fold", FOLDS)
 
 

@@ -76,7 +76,7 @@ def test_search_draws_distinct_grid_settings_and_saves_the_best(spark, tmp_path)
     from riskloom.plans import model_jobs
     grid = mdl.boosting_grid()
     drawn = mdl.draw_settings(20, 42)
-    assert len(grid) == 480 and len(set(drawn)) == 20 and all(s in grid for s in drawn)
+    assert len(grid) == 1440 and len(set(drawn)) == 20 and all(s in grid for s in drawn)
     assert drawn == mdl.draw_settings(20, 42)
     result = mdl.SearchResult([(1, drawn[0], 0.7), (2, drawn[1], 0.75), (3, drawn[2], 0.75)])
     assert result.best == drawn[1]
