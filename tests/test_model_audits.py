@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import history as hist
-from riskloom.operators import metrics
-from riskloom.plans import model_jobs
+from riskloom.operators import metrics, sampling
+from riskloom.plans import model_jobs, resampling_jobs
 from riskloom.sources.tables import read_table
 
 
@@ -70,3 +70,14 @@ def test_cross_validations_agree(spark, sf0001):
     assert value["application_only"].gain == 0
     shared = sum(r.shared_auc for r in leak_free) / len(leak_free)
     assert value["history_median"].mean_auc == pytest.approx(shared, abs=1e-9)
+
+
+def test_balanced_folds_are_scored_on_real_rows_alone(spark, sf0001):
+    folds = {r["fold"]: r for r in resampling_jobs.smote_cross_validation(spark, sf0001).collect()}
+    train = read_table(spark, sf0001, "application_train")
+    own = sampling.stratified_folds(train, "TARGET", "SK_ID_CURR", 3, 42).groupBy("fold").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("TARGET") == 0).alias("majority")).collect()
+    assert sorted(folds) == [0, 1, 2]
+    for r in own:
+        assert folds[r["fold"]].scored_rows == r["rows"] and 0 <= folds[r["fold"]].auc <= 1
+        assert folds[r["fold"]].fit_rows == 2 * sum(o["majority"] for o in own if o["fold"] != r["fold"])
