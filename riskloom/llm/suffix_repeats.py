@@ -31,7 +31,33 @@ SHALLOW_WORDS = 2
 BLOCK_BYTES = 4 << 20
 SORTED_AT_ONCE = 50_000
 CONTEXT_SCHEMA = "key long, doc long, before int, context binary"
+HASHED_AT_ONCE = 1 << 15  # strings, so that the arrays stay in a processor's cache
 HASH_FACTOR = np.uint64(0x9FB21C651E98DF25)
+SECOND_FACTOR = np.uint64(0xD1342543DE82EF95)
+
+
+def _words_at_each_byte(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, without a copy."""
+    data = np.ascontiguousarray(data)
+    return np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+
+
+def _anchor_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * HASH_FACTOR + second * SECOND_FACTOR)
+
+
+def _anchor_places(data: np.ndarray) -> np.ndarray:
+    """For each 50-byte string of ``data``, where its anchor begins."""
+    words = _words_at_each_byte(data).copy()
+    hashes = _anchor_hashes(words[:-8], words[8:])
+    # The position fills the low bits, so the least value also tells where it is; the first wins a tie.
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    width, span = BEFORE + 1, 1
+    while 2 * span <= width:
+        least, span = np.minimum(least[:-span], least[span:]), 2 * span
+    n = len(data) - LENGTH + 1
+    least = np.minimum(least[:n], least[width - span:width - span + n])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int32)
 
 
 class Anchors:
@@ -47,24 +73,21 @@ class Anchors:
             self.at = self.low = self.high = self.row = np.empty(0, np.int64)
             self.keys = np.empty(0, np.uint64)
             return
-        words = np.zeros(len(data) - 7, np.uint64)
-        for k in range(8):
-            words |= data[k:len(data) - 7 + k].astype(np.uint64) << np.uint64(8 * k)
-        hashes = mix(mix(words[:-8]) * HASH_FACTOR + words[8:])
-        # The position fills the low bits, so the least value also tells where it is; the first wins a tie.
-        least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
-        width, span = BEFORE + 1, 1
-        while 2 * span <= width:
-            least, span = np.minimum(least[:-span], least[span:]), 2 * span
-        least = np.minimum(least[:n], least[width - span:width - span + n])
-        anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
-        inside = np.flatnonzero(np.arange(n) + LENGTH <= offsets[rows + 1])
-        anchor, rows = anchor[inside], rows[inside]
-        first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1])])[:len(rows)])
-        self.at, self.row, self.low = anchor[first], rows[first], inside[first]
-        self.high = inside[np.append(first[1:], len(inside)) - 1] if len(first) else first
-        self.keys = hashes[self.at]
+        anchor = np.empty(n, np.int32)
+        for begin in range(0, n, HASHED_AT_ONCE):
+            end = min(n, begin + HASHED_AT_ONCE)
+            anchor[begin:end] = _anchor_places(data[begin:end + LENGTH - 1]) + begin
+        inside = np.ones(n, bool)
+        beyond = (offsets[1:-1, None] - np.arange(1, LENGTH)).ravel()  # these strings run over a text's end
+        inside[beyond[(beyond >= 0) & (beyond < n)]] = False
+        # Strings that follow each other and share their anchor go together; texts are apart by strings left out.
+        same = (anchor[1:] == anchor[:-1]) & inside[1:] & inside[:-1]
+        self.low = np.flatnonzero(inside & ~np.concatenate([[False], same]))
+        self.high = np.flatnonzero(inside & ~np.concatenate([same, [False]]))
+        self.at = anchor[self.low].astype(np.int64)
+        self.row = np.searchsorted(offsets, self.low, side="right") - 1
+        words = _words_at_each_byte(data)
+        self.keys = _anchor_hashes(words[self.at], words[self.at + 8])
 
     def context_keys(self) -> np.ndarray:
         """A hash of each anchor's text, from the first string's begin to the last one's end."""
