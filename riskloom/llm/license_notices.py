@@ -33,11 +33,27 @@ NOTICES = (
     ("cc-by", "creative commons attribution"),
     ("bsd", "redistribution and use in source and binary forms"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "spdx license identifier mit"),
+    ("apache", "apache 2 0"),
+    ("gpl", "gnu gpl"),
+    ("gpl", "gpl 2 0"),
+    ("gpl", "gpl 3 0"),
+    ("lgpl", "lgpl 2 1"),
+    ("lgpl", "lgpl 3 0"),
+    ("agpl", "agpl 3 0"),
+    ("mpl", "mpl 2 0"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("isc", "isc license"),
+    ("epl", "eclipse public license"),
+    ("cc0", "cc0 1 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 )
 CHARACTERS_PER_EDIT = 8
 MAX_EDITS = 4
 MIN_FUZZY_LENGTH = 10
+SHORT_WORD = 3  # characters; a name's words of this length must be spelt right, since one edit makes another word of them
+SENTENCE_WORDS = 7  # from which a phrase is a sentence and no name
 
 # Letters become small, and every byte outside a word becomes a blank.
 _NORMAL = bytes((b + 32 if 0x41 <= b <= 0x5A else b) if word else 0x20
@@ -63,6 +79,8 @@ class Phrase:
         self.edits = 0 if len(text) < MIN_FUZZY_LENGTH else min(MAX_EDITS, len(text) // CHARACTERS_PER_EDIT)
         cuts = [round(i * len(text) / (self.edits + 1)) for i in range(self.edits + 2)]
         self.pieces = [(text[a:b], a) for a, b in zip(cuts, cuts[1:])]
+        words = text.split()
+        self.exact_words = {w for w in words if len(w) <= SHORT_WORD} if len(words) < SENTENCE_WORDS else set()
         self.pattern = regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(text, literal_spaces=True)}){{e<={self.edits}}}(?![^ ])")
 
     def find(self, text: str) -> set[tuple[int, int, int]]:
@@ -80,7 +98,8 @@ class Phrase:
                     match = self.pattern.search(text, max(0, start - self.edits), end + self.edits)
                     # The window's edges are no word ends unless the text agrees.
                     if match and text[match.start() - 1:match.start()] in ("", " ") \
-                            and text[match.end():match.end() + 1] in ("", " "):
+                            and text[match.end():match.end() + 1] in ("", " ") \
+                            and self.exact_words.issubset(match[0].split()):
                         found.add((*match.span(), sum(match.fuzzy_counts)))
                 at = text.find(piece, at + 1)
         exact = [(a, b) for a, b, edits in found if not edits]

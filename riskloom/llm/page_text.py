@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -42,6 +43,14 @@ FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner br
                       "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation "
                       "newsletter notice notices pagination popup promo promoted recommended related replies respond "
                       "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that say nothing about content and may stand beside one of furniture, also without a break: commentlist.
+LAYOUT = frozenset("area articles bar block body bottom box buttons col column container content entry form group icons inner "
+                   "item items left links list main news outer page panel post posts primary reader right row secondary "
+                   "section site slot stories text title top unit user wrap wrapper".split())
+# Words of furniture that articles are about as well: related-work, social-security, notice-period.
+ORDINARY = frozenset("ad ads banner header footer menu notice notices navigation promoted recommended related replies respond "
+                     "share sharing social sponsor sponsored subscribe".split())
+_SENTENCE = re.compile(r"(?:\S+ ){3}[^.!?]*[.!?]|[^\x00-\x7F]{12,}[。！？]")
 # A name with one of these tells how an element is laid out, not what it is: has-sidebar, comments-open.
 STATES = frozenset("has with without no open closed enabled disabled".split())
 HEADER = frozenset(("header",))
@@ -85,12 +94,27 @@ def _is_left_out(tag: str, found: dict[str, str]) -> bool:
                 and bool(re.search(r"display\s*:\s*none", found.get("style", "")))))
 
 
+@lru_cache(maxsize=20_000)
+def _name_words(name: str) -> frozenset[str]:
+    """The words of a class name or id; one made of a furniture and a layout word counts as two."""
+    words = []
+    for word in re.findall("[a-z]+", name):
+        parts = ((word[:cut], word[cut:]) for cut in range(2, len(word) - 2)) if word not in FURNITURE else ()
+        words += next((p for p in parts if (p[0] in FURNITURE and p[1] in LAYOUT) or (p[0] in LAYOUT and p[1] in FURNITURE)), (word,))
+    return frozenset(words)
+
+
+def _in_doubt(name: frozenset[str]) -> bool:
+    return name & FURNITURE <= ORDINARY and not name <= FURNITURE | LAYOUT
+
+
 def _furniture_names(tag: str, found: dict[str, str], in_article: bool) -> frozenset[frozenset[str]]:
     """What may mark an element as furniture, each as a set of words: its class names, its id, its tag."""
     if tag in ARTICLE or tag == "body" or tag == "html":
         return frozenset()
-    names = {frozenset(re.findall("[a-z]+", name))
-             for name in (found.get("class", "") + " " + found.get("id", "")).split()}
+    # A heading's id repeats its words.
+    own_id = "" if re.fullmatch("h[1-6]", tag) else found.get("id", "")
+    names = {_name_words(name) for name in (found.get("class", "") + " " + own_id).split()}
     own_header = in_article or any(HEADER < name and name & ARTICLE_PARTS for name in names)
     names = {n for n in names if n & FURNITURE and not n & STATES}
     if tag == "form" or found.get("role") == "form":
@@ -191,8 +215,13 @@ def leave_out_furniture(elements: list[Element], blocks: list[Block]) -> None:
         texts[element.around] = texts.get(element.around, 0) + size
     covered = {name: sum(size for around, size in texts.items() if name in around)
                for name in {n for e in elements for n in e.names}}
+    prose = set()  # names in doubt with a sentence under them
+    for block, block_pieces in blocks:
+        if doubtful := {name for name in block.around if _in_doubt(name)}:
+            if _SENTENCE.search(" ".join("".join(text for _, text, linked in block_pieces if not linked).split())):
+                prose |= doubtful
     furniture = set()
-    for name in sorted(covered, key=lambda n: (not n <= FURNITURE, covered[n], sorted(n))):
+    for name in sorted(covered.keys() - prose, key=lambda n: (not n <= FURNITURE, covered[n], sorted(n))):
         total, own = sum(texts.values()), sum(size for around, size in texts.items() if name in around)
         if name <= FURNITURE:
             holds_article = own > BODY_SHARE * total and own >= BODY_CHARACTERS

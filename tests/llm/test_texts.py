@@ -86,6 +86,29 @@ def test_misspelt_notices():
     assert license_notices.scan_text(b"") == (0, [])
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("released under it license terms", set()), ("kit license", set()), ("SPDX-License-Identifier: MIT", {"mit"}),
+    ("Apache-2.0", {"apache"}), ("Apache-2.1", set()), ("CC0 1.0 Universal", {"cc0"}), ("GNU Genral Public License", {"gpl"}),
+])
+def test_names_and_identifiers_of_licences(text, labels):
+    assert {m.label for m in license_notices.scan_text(text.encode())[1]} == labels
+
+
+def test_exact_notices_match_brute_force(documents, corpus, spark):
+    rng = np.random.default_rng(6)
+    parts = ["mit license", "MIT  License!", "cc by", "apache license", "gnu general public license", "mit", "license", "x", "É", "gnu"]
+    rows = [(k, " ".join(rng.choice(parts, rng.integers(0, 12)))) for k in range(200)] + corpus
+    expected = Counter()
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = sorted((at, label) for label, phrase in license_notices.NAMES for at in range(len(words))
+                        if words[at:at + len(phrase.split())] == phrase.split())
+        expected[doc_id, len(words), tuple(places)] += 1
+    found = license_notices.find_notices(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, notices int")).collect()
+    assert Counter((r.doc_id, r.n_words, tuple(sorted((m.first_word, m.label) for m in r.notices if m.named and not m.edits)))
+                   for r in found) == expected
+
+
 def test_line_counts_match_brute_force(documents, corpus):
     expected = Counter()
     for doc_id, text in corpus:
@@ -145,6 +168,18 @@ def test_names_around_the_article_do_not_remove_it(page):
     assert page_text.main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<h2 id='social-security'>Social security</h2>", "Social security"), ("<h2 id='share-prices'>Share prices</h2>", "Share prices"),
+    ("<section id='related-work'><h2>Related work</h2><p>Others did this before.</p></section>", "Related work\nOthers did this before."),
+    ("<section class='notice-period'><p>The notice period is a month.</p></section>", "The notice period is a month."),
+    ("<ol class='commentlist'><li>Nice, I liked that very much.</li></ol>", ""), ("<div class='navlinks'>Next page</div>", ""),
+    ("<div class='social-links'>Share this with all your friends.</div>", ""), ("<div class='related-reading'>More: <a href=a>One. Two, three.</a></div>", ""),
+])
+def test_names_inside_the_article(part, text):
+    page = f"<article>{STORY}{part}<p>End, at last.</p></article>"
+    assert page_text.main_text(page) == "\n".join(filter(None, (STORY_TEXT, text, "End, at last.")))
+
+
 def test_pages_of_furniture_alone_are_empty():
     assert page_text.main_text("<nav>Home</nav><div class='ad'>Buy</div><div id=comments><p>Nice, thanks.</p></div>") == ""
 
