@@ -26,8 +26,6 @@ from riskloom.operators import history as hist
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 SPARSE_LIMIT = 0.60
-# Guard against encoding an identifier-like text column into a huge number of flags.
-MAX_LEVELS_PER_COLUMN = 10000
 
 
 # ---------------------------------------------------------------- profiling helpers
@@ -80,25 +78,14 @@ def level_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def fit_vocabulary(train: DataFrame, columns: list[str],
-                   max_levels: int = MAX_LEVELS_PER_COLUMN) -> dict[str, list[str]]:
-    """Sorted distinct training levels of each text column.
+def fit_vocabulary(train: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Sorted distinct training levels of each text column, for tables with one column per level.
 
-    The vocabulary is a fitted statistic returned to the driver; its size is
-    checked first and a column over ``max_levels`` is refused rather than
-    silently truncated.
+    ``operators.encoding`` encodes columns with very many levels without bringing them to the driver.
     """
-    counts = level_counts(train, columns).cache()
-    sizes = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > max_levels}
-    if too_big:
-        counts.unpersist()
-        raise ValueError(f"text columns with more than {max_levels} levels: {too_big}")
     vocab: dict[str, list[str]] = {c: [] for c in columns}
-    for r in counts.select("column_name", "level").collect():
+    for r in level_counts(train, columns).select("column_name", "level").collect():
         vocab[r["column_name"]].append(r["level"])
-    counts.unpersist()
     # Code-point order, which is also Spark's binary string order.
     return {c: sorted(v) for c, v in vocab.items()}
 

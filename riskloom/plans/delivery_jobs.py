@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from riskloom.session import scratch_path
 from riskloom.sources import sinks
-from riskloom.sources.tables import RAW_TABLES, TABLE_SCHEMAS, read_csv_table
+from riskloom.sources.csv_records import csv_records, parsed_records
+from riskloom.sources.tables import RAW_TABLES, TABLE_SCHEMAS, read_csv_table, require_columns, typed_columns
 
 
 def column_contents(table: DataFrame) -> DataFrame:
@@ -41,8 +42,7 @@ def load_csv_delivery(spark: SparkSession, delivery_dir: str, out_dir: str | Non
 
     The tables go to ``out_dir``, or to a new folder of the shared storage, from which all jobs can read
     them.  Columns are matched by header name and all are kept; the load stops if a declared one is absent.
-    Quoted text may hold line breaks, so each file is read by one task: deliver large tables as folders of
-    many files.
+    Quoted text may hold line breaks.
     """
     out_dir = out_dir or scratch_path(spark, "delivery")
     # All headers are checked before anything is written.
@@ -55,3 +55,38 @@ def load_csv_delivery(spark: SparkSession, delivery_dir: str, out_dir: str | Non
         part = column_contents(sinks.read_parquet(spark, path)).select(F.lit(name).alias("table_name"), "*")
         report = part if report is None else report.unionByName(part)
     return report
+
+
+TABLE_KEYS = {"application_train": "SK_ID_CURR", "application_test": "SK_ID_CURR", "bureau": "SK_ID_BUREAU",
+              "previous_application": "SK_ID_PREV", "installments_payments": "SK_ID_PREV"}
+OUTCOMES = ("loaded", "short_record", "bad_number", "no_key")
+
+
+def load_usable_records(spark: SparkSession, delivery_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the usable records of each ``<table>.csv`` and set the others aside with their text and a reason.
+
+    A record is unusable if it has not as many fields as the header (``short_record``), if its key is no number
+    (``bad_number``) or if it has none (``no_key``).  Writes ``<table>.parquet`` with typed columns and
+    ``<table>_rejected.parquet`` (``record_text``, ``outcome``) to ``out_dir``, or to a new folder of the shared storage.
+    Returns one row per table and outcome: ``records``, and ``filled_cells`` of the loaded ones.
+    """
+    out_dir = out_dir or scratch_path(spark, "usable-delivery")
+    report = None
+    for name in RAW_TABLES:
+        schema, key = TABLE_SCHEMAS[name], F.trim(TABLE_KEYS[name])
+        raw = parsed_records(csv_records(spark, os.path.join(delivery_dir, f"{name}.csv")))
+        require_columns(raw.columns, schema, name)
+        outcome = (F.when(F.col("damaged_record"), "short_record").when(F.coalesce(key, F.lit("")) == "", "no_key")
+                   .when(key.try_cast("bigint").isNull(), "bad_number").otherwise("loaded"))
+        judged = raw.withColumn("outcome", outcome).drop("damaged_record")
+        path, rejected = (os.path.join(out_dir, f"{name}{part}.parquet") for part in ("", "_rejected"))
+        sinks.write_parquet(typed_columns(judged.where("outcome = 'loaded'").drop("record_text", "outcome"), schema), path)
+        sinks.write_parquet(judged.where("outcome != 'loaded'").select("record_text", "outcome"), rejected)
+        loaded = sinks.read_parquet(spark, path)
+        filled = sum(F.col(f"`{c}`").isNotNull().cast("long") for c in loaded.columns)
+        found = (loaded.agg(F.lit("loaded").alias("outcome"), F.count("*").alias("records"), F.coalesce(F.sum(filled), F.lit(0)).alias("filled_cells"))
+                 .unionByName(sinks.read_parquet(spark, rejected).groupBy("outcome").agg(F.count("*").alias("records")), allowMissingColumns=True))
+        part = (spark.createDataFrame([(name, o) for o in OUTCOMES], "table_name string, outcome string")
+                .join(found, "outcome", "left").select("table_name", "outcome", F.coalesce("records", F.lit(0)).alias("records"), "filled_cells"))
+        report = part if report is None else report.unionByName(part)
+    return report

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions import stats
 from riskloom.functions.columns import EXTERNAL_SCORES
-from riskloom.operators import drift
+from riskloom.operators import drift, encoding
 from riskloom.operators import features as feat
 from riskloom.operators import history as hist
 from riskloom.operators import prepare as prep
@@ -219,21 +219,24 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(in_train, F.concat(F.col("column_name"), F.lit("_"), F.col("level"))).alias("encoded_name"))
 
 
+ONE_HOT_ENCODE_SQL = """
+WITH levels AS (SELECT DISTINCT column_name, level FROM (""" + _levels_union_sql("application_train") + """)),
+cells AS (""" + "\nUNION ALL\n".join(
+    f"SELECT SK_ID_CURR, '{split}' AS split, '{c}' AS column_name, {c} AS cell FROM application_{split}"
+    for split in ("train", "test") for c in _TEXT_COLUMNS) + """)
+SELECT SK_ID_CURR, split, column_name || '_' || level AS feature,
+  CAST(CASE WHEN cell = level THEN 1 ELSE 0 END AS INTEGER) AS value
+FROM cells JOIN levels USING (column_name)
+"""
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 indicators of every training level for each train and test row, in long form."""
     train, test = _apps(spark, data_dir)
     text = prep.string_columns(train)
-    vocab = prep.fit_vocabulary(train, text)
-    exprs = prep.one_hot_expressions(vocab)
-    if not exprs:
-        return spark.createDataFrame([], "SK_ID_CURR long, split string, feature string, value int")
-    rows = (train.select(KEY, F.lit("train").alias("split"), *text)
-            .unionByName(test.select(KEY, F.lit("test").alias("split"),
-                                     *[F.col(c) if c in test.columns else F.lit(None).cast("string").alias(c)
-                                       for c in text])))
-    long = rows.select(KEY, "split", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("feature"), e.alias("value")) for n, e in exprs])).alias("_e"))
-    return long.select(KEY, "split", "_e.feature", "_e.value")
+    levels = encoding.level_table(train, text)
+    return _both(train, test, lambda rows: encoding.encoded_cells(rows, [KEY], text, levels)).select(
+        KEY, "split", "feature", "value")
 
 
 MEDIAN_IMPUTE_SQL = "\nUNION ALL\n".join(

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.sources.csv_records import csv_records, parsed_records
+
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
@@ -100,7 +102,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, keep_nan: bool = F
     """
     path, schema = table_path(data_dir, name), TABLE_SCHEMAS.get(name, T.StructType())
     if not path_exists(spark, path) and path_exists(spark, csv_path := os.path.join(data_dir, f"{name}.csv")):
-        return read_csv_table(spark, csv_path, schema)
+        return read_csv_table(spark, csv_path, schema, line_breaks=True)
     raw = spark.read.parquet(path)
     require_columns(raw.columns, schema, path)
     declared = [F.col(f.name) if raw.schema[f.name].dataType == f.dataType
@@ -124,10 +126,18 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, line_br
     then each declared field is cast to its type.  Unparseable numbers become
     null.  Text stays as delivered, outer blanks included.  A column that is not
     declared becomes a number if all its values are numbers.  ``line_breaks``
-    allows quoted text over several lines; a file is then read by one task.
+    allows quoted text over several lines (see ``sources.csv_records``).
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=line_breaks)
+    if line_breaks:
+        raw = parsed_records(csv_records(spark, path)).drop("record_text", "damaged_record")
+    else:
+        raw = spark.read.csv(path, header=True, inferSchema=False, escape='"')
     require_columns(raw.columns, schema, path)
+    return typed_columns(raw, schema)
+
+
+def typed_columns(raw: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Text columns of a CSV file as typed ones, and the ``keep`` columns as they are."""
     tokens = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
 
     def cleaned(name: str) -> F.Column:
@@ -137,7 +147,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, line_br
         bare = F.trim(F.col(f"`{name}`"))
         return F.when(~F.array_contains(tokens, bare), bare).try_cast(kind)
 
-    others = [c for c in raw.columns if c not in schema.names]
+    others = [c for c in raw.columns if c not in schema.names and c not in keep]
     texts = set()
     if others:
         unread = raw.agg(*[F.count_if(cleaned(c).isNotNull() & number(c, T.DoubleType()).isNull()).alias(str(k))
@@ -145,7 +155,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, line_br
         texts = {c for k, c in enumerate(others) if unread[k]}
     kinds = {f.name: f.dataType for f in schema.fields} | {c: T.StringType() if c in texts else T.DoubleType() for c in others}
     return nan_to_null(raw.select(*[
-        (cleaned(c) if isinstance(kind, T.StringType) else number(c, kind)).alias(c) for c, kind in kinds.items()]))
+        (cleaned(c) if isinstance(kind, T.StringType) else number(c, kind)).alias(c) for c, kind in kinds.items()], *keep))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

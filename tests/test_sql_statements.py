@@ -12,7 +12,7 @@ JOBS = [
     (preparation_jobs, "employment_features"), (preparation_jobs, "external_score_features"),
     (preparation_jobs, "age_features"), (preparation_jobs, "financial_ratios"),
     (preparation_jobs, "drop_sparse_columns"), (preparation_jobs, "missingness_policy"),
-    (preparation_jobs, "category_vocabulary"), (preparation_jobs, "median_impute"),
+    (preparation_jobs, "category_vocabulary"), (preparation_jobs, "one_hot_encode"), (preparation_jobs, "median_impute"),
     (preparation_jobs, "text_mode_fill"), (preparation_jobs, "application_gap_fill"),
     (preparation_jobs, "missingness_patterns"),
     (history_jobs, "previous_loan_repayment"), (history_jobs, "history_link_audit"),
