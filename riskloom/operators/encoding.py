@@ -7,29 +7,17 @@ neither the levels nor a column for each of them ever come to the driver.
 from __future__ import annotations
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.positions import numbered_within
 from riskloom.operators.prepare import level_counts
-from riskloom.session import scratch_path
 
 
 def level_table(train: DataFrame, columns: list[str]) -> DataFrame:
-    """(``column_name``, ``level``, ``position``): each column's training levels, numbered from 0 in their sort order.
-
-    Levels are numbered in many tasks: each counts its own range, and only the counts are added up in order.
-    """
-    spark = train.sparkSession
-    path = scratch_path(spark, "levels")
-    (level_counts(train, columns).select("column_name", "level").repartitionByRange("column_name", "level")
-     .withColumn("piece", F.spark_partition_id()).write.parquet(path))
-    levels = spark.read.parquet(path)
-    before = Window.partitionBy("column_name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (levels.groupBy("column_name", "piece").agg(F.count("*").alias("n"))
-               .select("column_name", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
-    inside = Window.partitionBy("column_name", "piece").orderBy("level")
-    return levels.join(offsets, ["column_name", "piece"]).select(
-        "column_name", "level", (F.col("offset") + F.row_number().over(inside) - 1).alias("position"))
+    """(``column_name``, ``level``, ``position``): each column's training levels, numbered from 0 in their sort order."""
+    levels = numbered_within(level_counts(train, columns).select("column_name", "level"), "column_name", [F.col("level")], "position")
+    return levels.withColumn("position", F.col("position") - 1)
 
 
 def text_cells(rows: DataFrame, keep: list[str], columns: list[str]) -> DataFrame:

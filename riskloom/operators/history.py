@@ -9,11 +9,14 @@ with left joins on the same key, so application row counts never change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import stats
 from riskloom.functions.columns import flag
+from riskloom.functions.positions import numbered_within
 
 KEY = "SK_ID_CURR"
 
@@ -189,3 +192,51 @@ def applicant_history_features(train: DataFrame, test: DataFrame, bureau: DataFr
     imputer = HistoryImputer().fit(joined.where(F.col("split") == "train"))
     out = imputer.transform(joined).select(KEY, "split", *HISTORY_FEATURES)
     return out
+
+
+def first_late_curve(previous: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per contract type and instalment number: loans never late before, those late now, and what share stays punctual.
+
+    A loan is late at a number if any payment of that number came after its due day; it counts up to its first late
+    number or else its highest one.  Only counts per type and number are added up in order.
+    """
+    number = F.col("NUM_INSTALMENT_NUMBER")
+    late = F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")
+    types = previous.select("SK_ID_PREV", F.col("NAME_CONTRACT_TYPE").alias("contract_type"))
+    steps = (payments.groupBy("SK_ID_PREV", number.alias("instalment_number")).agg(F.coalesce(F.max(late), F.lit(False)).alias("late"))
+             .join(types, "SK_ID_PREV"))
+    loans = steps.groupBy("SK_ID_PREV", "contract_type").agg(
+        F.min(F.when(F.col("late"), F.col("instalment_number"))).alias("first_late"), F.max("instalment_number").alias("highest"))
+    ends = loans.groupBy("contract_type", F.coalesce("first_late", "highest").alias("instalment_number")).agg(
+        F.count("*").alias("ending"), F.count("first_late").alias("first_late"))
+    from_here = Window.partitionBy("contract_type").orderBy(F.desc("instalment_number"))
+    curve = (steps.select("contract_type", "instalment_number").distinct()
+             .join(ends, ["contract_type", "instalment_number"], "left")
+             .select("contract_type", "instalment_number", F.coalesce(F.sum("ending").over(from_here), F.lit(0)).alias("at_risk"),
+                     F.coalesce("first_late", F.lit(0)).alias("first_late"))
+             .withColumn("late_share", F.try_divide("first_late", "at_risk")))
+    return curve.withColumn("punctual_share", F.product(1 - F.col("late_share")).over(
+        Window.partitionBy("contract_type").orderBy("instalment_number")))
+
+
+def case_files(applications: DataFrame, bureau: DataFrame, previous: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each applicant's credit history in time order: outside credits, earlier loans, late and missed payments."""
+    applicants = applications.select(KEY)
+
+    def entries(rows: DataFrame, kind: str, day: str, source: str, amount: str, status: str | None = None, days_late=None) -> DataFrame:
+        return rows.select(KEY, F.col(day).cast("double").alias("day"), F.lit(kind).alias("kind"), F.col(source).cast("long").alias("source_id"),
+                           F.col(amount).cast("double").alias("amount"), (F.col(status) if status else F.lit(None).cast("string")).alias("status"),
+                           (F.lit(None) if days_late is None else days_late).cast("double").alias("days_late"))
+
+    delay = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
+    # Only payments that make an entry are compared with each other.
+    notable = payments.join(applicants, KEY, "left_semi").where((delay > 0) | F.isnull("DAYS_ENTRY_PAYMENT")).dropDuplicates()
+    files = [entries(applications.withColumn("day", F.lit(0)), "application", "day", KEY, "AMT_CREDIT"),
+             entries(bureau.join(applicants, KEY, "left_semi").dropDuplicates(["SK_ID_BUREAU"]), "credit", "DAYS_CREDIT", "SK_ID_BUREAU",
+                     "AMT_CREDIT_SUM", "CREDIT_ACTIVE"),
+             entries(previous.join(applicants, KEY, "left_semi"), "loan", "DAYS_DECISION", "SK_ID_PREV", "AMT_CREDIT", "NAME_CONTRACT_STATUS"),
+             entries(notable.where(delay > 0), "late_payment", "DAYS_ENTRY_PAYMENT", "SK_ID_PREV", "AMT_PAYMENT", days_late=delay),
+             entries(notable.where(F.isnull("DAYS_ENTRY_PAYMENT")), "missed_payment", "DAYS_INSTALMENT", "SK_ID_PREV", "AMT_INSTALMENT")]
+    order = [F.asc_nulls_last(c) for c in ("day", "kind", "source_id", "amount", "days_late")]
+    return numbered_within(reduce(DataFrame.unionByName, files), KEY, order, "position").select(
+        KEY, F.col("position").cast("int").alias("position"), "day", "kind", "source_id", "amount", "status", "days_late")

@@ -156,3 +156,57 @@ def history_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     applicants = read_table(spark, data_dir, "application_train").select(hist.KEY).unionByName(
         read_table(spark, data_dir, "application_test").select(hist.KEY))
     return hist.link_audit(applicants, tables["previous_application"], tables)
+
+
+FIRST_LATE_CURVE_SQL = """
+WITH steps AS (
+  SELECT p.SK_ID_PREV, NAME_CONTRACT_TYPE AS contract_type, NUM_INSTALMENT_NUMBER AS n,
+    coalesce(bool_or(NOT isnan(DAYS_ENTRY_PAYMENT) AND NOT isnan(DAYS_INSTALMENT) AND DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT), false) AS late
+  FROM installments_payments i JOIN previous_application p ON i.SK_ID_PREV = p.SK_ID_PREV GROUP BY ALL),
+loans AS (SELECT SK_ID_PREV, contract_type, max(n) AS highest, min(n) FILTER (WHERE late) AS first_late FROM steps GROUP BY ALL),
+counts AS (
+  SELECT s.contract_type, s.n AS instalment_number,
+    count(*) FILTER (WHERE l.highest >= s.n AND (l.first_late IS NULL OR l.first_late >= s.n)) AS at_risk,
+    count(*) FILTER (WHERE l.first_late = s.n) AS first_late
+  FROM (SELECT DISTINCT contract_type, n FROM steps) s JOIN loans l ON l.contract_type = s.contract_type GROUP BY ALL)
+SELECT *, first_late / nullif(at_risk, 0) AS late_share,
+  product(1 - first_late / nullif(at_risk, 0)) OVER (PARTITION BY contract_type ORDER BY instalment_number) AS punctual_share
+FROM counts
+"""
+
+
+def first_late_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which instalment earlier loans are first paid late, per contract type."""
+    return hist.first_late_curve(read_table(spark, data_dir, "previous_application"),
+                                 read_table(spark, data_dir, "installments_payments"))
+
+
+def _real_sql(column: str) -> str:
+    return f"CASE WHEN NOT isnan(CAST({column} AS DOUBLE)) THEN CAST({column} AS DOUBLE) END"
+
+
+REVIEW_CASE_FILES_SQL = f"""
+WITH a AS (SELECT * FROM application_test),
+payments AS (
+  SELECT DISTINCT SK_ID_PREV, SK_ID_CURR, {_real_sql("NUM_INSTALMENT_VERSION")} AS version, NUM_INSTALMENT_NUMBER,
+    {_real_sql("DAYS_INSTALMENT")} AS due, {_real_sql("DAYS_ENTRY_PAYMENT")} AS paid,
+    {_real_sql("AMT_INSTALMENT")} AS amount_due, {_real_sql("AMT_PAYMENT")} AS amount_paid
+  FROM installments_payments WHERE SK_ID_CURR IN (SELECT SK_ID_CURR FROM a)),
+entries AS (
+  SELECT SK_ID_CURR, 0.0::DOUBLE AS day, 'application' AS kind, SK_ID_CURR AS source_id, {_real_sql("AMT_CREDIT")} AS amount,
+    NULL::VARCHAR AS status, NULL::DOUBLE AS days_late FROM a
+  UNION ALL SELECT SK_ID_CURR, any_value(DAYS_CREDIT), 'credit', SK_ID_BUREAU, any_value({_real_sql("AMT_CREDIT_SUM")}),
+    any_value(CREDIT_ACTIVE), NULL FROM bureau WHERE SK_ID_CURR IN (SELECT SK_ID_CURR FROM a) GROUP BY SK_ID_CURR, SK_ID_BUREAU
+  UNION ALL SELECT SK_ID_CURR, DAYS_DECISION, 'loan', SK_ID_PREV, {_real_sql("AMT_CREDIT")}, NAME_CONTRACT_STATUS, NULL
+    FROM previous_application WHERE SK_ID_CURR IN (SELECT SK_ID_CURR FROM a)
+  UNION ALL SELECT SK_ID_CURR, paid, 'late_payment', SK_ID_PREV, amount_paid, NULL, paid - due FROM payments WHERE paid > due
+  UNION ALL SELECT SK_ID_CURR, due, 'missed_payment', SK_ID_PREV, amount_due, NULL, NULL FROM payments WHERE paid IS NULL)
+SELECT SK_ID_CURR, CAST(row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY day NULLS LAST, kind, source_id NULLS LAST,
+  amount NULLS LAST, days_late NULLS LAST) AS INTEGER) AS position, day, kind, source_id, amount, status, days_late
+FROM entries
+"""
+
+
+def review_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit history of every new applicant in time order, for human reviewers."""
+    return hist.case_files(*(read_table(spark, data_dir, name) for name in ("application_test", *HISTORY_TABLES)))

@@ -1,7 +1,7 @@
 """Model training, selection, tuning, scoring and audit jobs.
 
 All jobs share one preparation: the feature tables are fitted on the training
-applications only, the training features are assembled into vectors once,
+applications only and saved for the next job, the training features are assembled into vectors once,
 checkpointed to the shared folder (so iterative fits survive executor loss
 without recomputing the preparation) and persisted.  The key never enters a
 model; the label is carried as ``label``.
@@ -21,6 +21,7 @@ from riskloom.operators import history as hist
 from riskloom.operators import metrics
 from riskloom.operators import models as mdl
 from riskloom.operators import sampling
+from riskloom.operators.prepare import FeaturePreparation
 from riskloom.plans import preparation_jobs as pj
 from riskloom.session import scratch_path, shared_dir
 from riskloom.sources import sinks
@@ -37,22 +38,36 @@ DECISION_THRESHOLDS = [0.10, 0.15, 0.20, 0.50]
 APPROVAL_THRESHOLD = 0.15
 REVIEW_RANGE = (0.10, 0.20)
 INCOME_CUTS = [0, 10, 20, 30]
+OFFER_PERCENTS = list(range(90, 0, -10))
+FIT_PERCENTS = [10, 25, 50, 100]
 AUDIT_ATTRIBUTES = ["CODE_GENDER", "NAME_EDUCATION_TYPE"]
 
 
 class ModelInputs:
-    """Fitted preparation plus assembled, checkpointed training (and test) frames."""
+    """Saved feature tables as persisted training (and test) frames, with their fitted preparation.
 
-    def __init__(self, spark: SparkSession, data_dir: str, with_test: bool = False, inputs: tuple | None = None):
+    ``features_dir`` is a folder written by ``write_feature_tables``; without it, the tables saved for these raw tables
+    are taken, or built if there are none.  ``inputs`` takes the result of ``preparation_inputs`` to prepare from.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, with_test: bool = False, inputs: tuple | None = None,
+                 features_dir: str | None = None):
         shared_dir(spark)
-        self.preparation, train_wide, test_wide = pj.prepared_tables(spark, data_dir, inputs)
+        if inputs is not None:
+            self.preparation, train, test = pj.prepared_tables(spark, data_dir, inputs)
+        else:
+            folder = features_dir or pj.saved_feature_tables(spark, data_dir)
+            self.preparation = FeaturePreparation.from_json(sinks.read_text(os.path.join(folder, "preparation.json")))
+            train = sinks.read_parquet(spark, os.path.join(folder, "train_features")).join(
+                sinks.read_labels(spark, os.path.join(folder, "labels")), KEY)
+            test = sinks.read_parquet(spark, os.path.join(folder, "test_features"))
         self.feature_cols = self.preparation.column_names
-        train = mdl.assemble(mdl.labelled(train_wide), self.feature_cols)
+        train = mdl.assemble(mdl.labelled(train), self.feature_cols)
         self.train = train.select(KEY, LABEL, "label", "features", *self.feature_cols).checkpoint(eager=True)
         self.train.persist(StorageLevel.MEMORY_AND_DISK)
         self.test = None
         if with_test:
-            test = mdl.assemble(test_wide, self.feature_cols)
+            test = mdl.assemble(test, self.feature_cols)
             self.test = test.select(KEY, "features", *self.feature_cols).checkpoint(eager=True)
 
     def split(self) -> DataFrame:
@@ -401,6 +416,49 @@ def lending_decision_run(spark: SparkSession, data_dir: str, model_dir: str | No
     return written
 
 
+def smaller_loan_offers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """For each declined new applicant, the largest loan below the requested one that the exported model approves.
+
+    Credit and annuity are lowered together in steps of a tenth; the offer is null where none is approved.
+    """
+    exported = ExportedModel(spark, data_dir, model_dir)
+    applications = read_table(spark, data_dir, "application_test")
+    declined = (exported.score(applications).where(F.col("score") >= APPROVAL_THRESHOLD)
+                .select(KEY, F.col("score").alias("requested_risk")).checkpoint())
+    percent = F.col("offer_percent")
+    smaller = (applications.join(declined, KEY).withColumn("requested_amount", F.col("AMT_CREDIT"))
+               .withColumn("offer_percent", F.explode(F.array(*map(F.lit, OFFER_PERCENTS))))
+               .withColumns({c: F.col(c) * percent / 100 for c in ("AMT_CREDIT", "AMT_ANNUITY")}))
+    scored = exported.score(smaller, keep=("offer_percent", "requested_amount", "requested_risk"))
+    offered = (F.col("score") < APPROVAL_THRESHOLD) & F.isnotnull("requested_amount")
+    best = scored.groupBy(KEY, "requested_amount", "requested_risk").agg(
+        F.max(F.when(offered, F.struct("offer_percent", "score"))).alias("offer"))
+    return best.select(KEY, "requested_amount", F.col("requested_risk").alias("probability"), F.col("offer.offer_percent").cast("int").alias("offer_percent"),
+                       (F.col("requested_amount") * F.col("offer.offer_percent") / 100).alias("offer_amount"),
+                       F.col("offer.score").alias("offer_probability"))
+
+
+def training_size_curve(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
+    """AUC of the default model fitted on growing random subsets of the training part, each holding the one before."""
+    split = ModelInputs(spark, data_dir, features_dir=features_dir).split()
+    fit, holdout = (split.where(F.col("part") == part) for part in ("fit", "holdout"))
+    sizes = sampling.class_sizes(fit, LABEL)
+    ranked = sampling.class_ranks(fit.select(KEY, LABEL, "label", "features"), LABEL, KEY, SEED, sizes).checkpoint()
+
+    def one(percent: int) -> tuple:
+        taken = F.lit(False)
+        for value, rows in sizes.items():
+            taken = taken | ((F.col(LABEL) == value) & (F.col("_rank") < -(-rows * percent // 100)))
+        subset = ranked.where(taken)
+        model = mdl.DEFAULT_BOOSTING.learner().fit(subset)
+        aucs = [metrics.roc_auc(mdl.default_probability(model.transform(rows)), "label", "score").first() for rows in (subset, holdout)]
+        return percent, aucs[0]["positives"] + aucs[0]["negatives"], aucs[0]["auc"], aucs[1]["auc"]
+
+    with ThreadPoolExecutor(max_workers=len(FIT_PERCENTS)) as pool:
+        return spark.createDataFrame(list(pool.map(one, FIT_PERCENTS)),
+                                     "fit_percent int, fit_rows long, fit_auc double, holdout_auc double")
+
+
 def income_shock_test(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Mean risk and declines among test applicants if everyone's income fell by 0, 10, 20 or 30 percent."""
     exported = ExportedModel(spark, data_dir, model_dir)

@@ -22,7 +22,7 @@ from riskloom.operators import prepare as prep
 from riskloom.operators import validation
 from riskloom.session import scratch_path, shared_dir
 from riskloom.sources import sinks
-from riskloom.sources.tables import HISTORY_TABLES, TABLE_SCHEMAS, read_table
+from riskloom.sources.tables import HISTORY_TABLES, TABLE_SCHEMAS, path_exists, read_table, tables_fingerprint
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 
@@ -430,6 +430,20 @@ def write_feature_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     return spark.createDataFrame(reports, "table_name string, rows bigint, columns int, missing_cells bigint")
 
 
+def saved_feature_tables(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the feature tables made from these raw tables; they are built and saved on first use.
+
+    The shared folder keeps a note for each state of the raw tables, so changed tables are prepared anew.
+    """
+    note = os.path.join(shared_dir(spark), f"feature-tables-{tables_fingerprint(spark, data_dir)}.txt")
+    if path_exists(spark, note) and path_exists(spark, os.path.join(sinks.read_text(note), "preparation.json")):
+        return sinks.read_text(note)
+    out_dir = scratch_path(spark, "features")
+    write_feature_tables(spark, data_dir, out_dir)
+    sinks.write_text(note, out_dir)
+    return out_dir
+
+
 def label_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training labels keyed by applicant as CSV and read them back."""
     train = read_table(spark, data_dir, "application_train")

@@ -9,6 +9,7 @@ plain projection.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,6 +165,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def tables_fingerprint(spark: SparkSession, data_dir: str, names=RAW_TABLES) -> str:
+    """A digest of the tables' files: their paths, sizes and times of change."""
+    sc = spark.sparkContext
+    found = []
+    for name in names:
+        parquet = table_path(data_dir, name)
+        path = sc._jvm.org.apache.hadoop.fs.Path(parquet if path_exists(spark, parquet) else os.path.join(data_dir, f"{name}.csv"))
+        files = path.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)

@@ -16,6 +16,7 @@ JOBS = [
     (preparation_jobs, "text_mode_fill"), (preparation_jobs, "application_gap_fill"),
     (preparation_jobs, "missingness_patterns"),
     (history_jobs, "previous_loan_repayment"), (history_jobs, "history_link_audit"),
+    (history_jobs, "first_late_curve"), (history_jobs, "review_case_files"),
     (profile_jobs, "table_shape"), (profile_jobs, "null_rates"), (profile_jobs, "null_total"),
     (profile_jobs, "null_rate_summary"), (profile_jobs, "top_missing_columns"),
     (profile_jobs, "class_counts"), (profile_jobs, "majority_share"), (profile_jobs, "default_rate"),
