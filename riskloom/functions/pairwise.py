@@ -20,25 +20,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SCHEMA = "i int, j int, n double, ma double, mb double, saa double, sbb double, sab double"
+CANCELLED = 1e-6  # share of a sum of squares below which its rounding errors count
+
+
+def _pair_moments(va: np.ndarray, vb: np.ndarray) -> tuple:
+    """Rows, means, squared deviations and their product of one pair without gaps."""
+    # A constant column has exactly zero deviation, whatever its mean rounds to.
+    ma = va[0] if va.min() == va.max() else va.mean()
+    mb = vb[0] if vb.min() == vb.max() else vb.mean()
+    da, db = va - ma, vb - mb
+    return len(va), ma, mb, da @ da, db @ db, da @ db
 
 
 def _moments(x: np.ndarray) -> np.ndarray:
-    """Per pair of columns: rows, means, squared deviations and their product."""
+    """The moments of all pairs of columns, from products of the values with the mask of present ones."""
+    left, right = np.triu_indices(x.shape[1], k=1)
     present = ~np.isnan(x)
-    rows = []
-    for a in range(x.shape[1]):
-        for b in range(a + 1, x.shape[1]):
-            both = present[:, a] & present[:, b]
-            va, vb = x[both, a], x[both, b]
-            if not len(va):
-                rows.append((0.0,) * 6)
-                continue
-            # A constant column has exactly zero deviation, whatever its mean rounds to.
-            ma = va[0] if va.min() == va.max() else va.mean()
-            mb = vb[0] if vb.min() == vb.max() else vb.mean()
-            da, db = va - ma, vb - mb
-            rows.append((len(va), ma, mb, da @ da, db @ db, da @ db))
-    return np.array(rows, dtype=float).T
+    some = present.any(axis=0)
+    low = np.where(present, x, np.inf).min(axis=0)
+    high = np.where(present, x, -np.inf).max(axis=0)
+    total = np.where(present, x, 0.0).sum(axis=0)
+    # Values are measured from the column's mean, or from its only value.
+    centre = np.where(some, np.where(low == high, low, total / np.maximum(present.sum(axis=0), 1)), 0.0)
+    with np.errstate(invalid="ignore", over="ignore"):
+        values, mask = np.where(present, x - centre, 0.0), present.astype(float)
+        n = (mask.T @ mask)[left, right]
+        sums, squares = values.T @ mask, (values * values).T @ mask
+        rows = np.maximum(n, 1)
+        sa, sb = sums[left, right], sums[right, left]
+        qa, qb = squares[left, right], squares[right, left]
+        saa, sbb = qa - sa * sa / rows, qb - sb * sb / rows
+        out = np.array([n, centre[left] + sa / rows, centre[right] + sb / rows, saa, sbb,
+                        (values.T @ values)[left, right] - sa * sb / rows])
+        # Little is left of these squares after the subtraction, or they overflowed: take the pair's own rows.
+        unsure = ((qa > 0) & (saa <= CANCELLED * qa)) | ((qb > 0) & (sbb <= CANCELLED * qb)) | ~np.isfinite(out).all(axis=0)
+        for k in np.flatnonzero(unsure & (n > 0)):
+            both = present[:, left[k]] & present[:, right[k]]
+            out[:, k] = _pair_moments(x[both, left[k]], x[both, right[k]])
+    out[:, n == 0] = 0.0
+    return out
 
 
 def _merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:

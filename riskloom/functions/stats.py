@@ -2,46 +2,43 @@
 
 ``exact_quantiles`` returns exact quantiles (linear interpolation between the
 sorted values at position (n - 1) p, so p = 0.5 is the usual median that
-averages the middle pair) without holding every distinct value of a group in
-one task, which is what the built-in ``percentile``/``median`` aggregate does
-in its final merge.  It works in three passes:
-
-1. an approximate quantile sketch (``percentile_approx``) per group brackets
-   each wanted rank in a narrow value interval;
-2. a second pass counts the values below each bracket and, in the same
-   shuffle, counts the values inside it per distinct value (a small fraction
-   of the data); a window over those distinct values then picks the exact
-   order statistics.
-
-A bracket that fails to contain its rank (the sketch's error bound makes this
-unexpected) is recomputed over the whole value range for that group, which is
-still exact, only slower.
+averages the middle pair) without holding the values of a group in one task,
+which is what the built-in ``percentile``/``median`` aggregate does in its
+final merge.  It selects ranks by counting ranges:
+
+1. an approximate quantile sketch (``percentile_approx``) per group gives a
+   first interval for each wanted rank;
+2. the interval is cut into ranges of equal width, and one hash aggregate
+   counts the values of each range, below the interval and above it.  The
+   range that holds the rank is the next interval, until it has one value.
+
+Each count narrows the interval 65,536 times, so tables of any usual size need
+one to three.  An interval that misses its rank costs one more count.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SKETCH_ACCURACY = 10000
-_BRACKET_HALF_WIDTH = 3.0 / SKETCH_ACCURACY
-
-
-def _bracket_probs(p: float) -> tuple[float | None, float | None]:
-    lo = p - _BRACKET_HALF_WIDTH
-    hi = p + _BRACKET_HALF_WIDTH
-    return (lo if lo > 0 else None), (hi if hi < 1 else None)
+BRACKET_HALF_WIDTH = 0.002
+FEW_VALUES = 1000  # up to here the first interval is the whole range
+RANGES = 1 << 16
+BROADCAST_ROWS = 100_000
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
                     probs: list[float]) -> DataFrame:
     """Exact interpolated quantiles of ``value_col`` per group.
 
-    NULL values are skipped.  Returns ``group_cols + [prob, n, quantile]`` with
-    one row per group that has at least one value and per probability.
+    NULL values are skipped; NaN counts as larger than every number.  Returns
+    ``group_cols + [prob, n, quantile]`` with one row per group that has at
+    least one value and per probability.
     """
     spark = df.sparkSession
     if not group_cols:
@@ -50,89 +47,72 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     g = list(group_cols)
     data = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    sketch_probs = []
+    sketch_probs = [0.0, 1.0]
     for p in probs:
-        lo, hi = _bracket_probs(p)
-        sketch_probs += [lo if lo is not None else 0.0, hi if hi is not None else 1.0]
-    agg = data.groupBy(*g).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", sketch_probs, SKETCH_ACCURACY).alias("_sk"))
-    rows = agg.collect()  # one row per group: bounded by the number of groups
-
-    bracket_rows = []
-    for r in rows:
-        n = r["_n"]
+        sketch_probs += [max(0.0, p - BRACKET_HALF_WIDTH), min(1.0, p + BRACKET_HALF_WIDTH)]
+    sketches = data.groupBy(*g).agg(
+        F.count("_v").alias("n"), F.percentile_approx("_v", sketch_probs, SKETCH_ACCURACY).alias("sketch"))
+    wanted, open_ = [], []
+    for row in sketches.collect():  # one row per group, as in the result
         for i, p in enumerate(probs):
-            pos = (n - 1) * p
-            k = int(math.floor(pos)) + 1
-            frac = pos - math.floor(pos)
-            lo_p, hi_p = _bracket_probs(p)
-            lo = r["_sk"][2 * i] if lo_p is not None else None
-            hi = r["_sk"][2 * i + 1] if hi_p is not None else None
-            bracket_rows.append(tuple(r[c] for c in g) + (i, float(p), n, k, float(frac), lo, hi))
-    if not bracket_rows:
-        return spark.createDataFrame([], _result_schema(df, g))
-
-    schema = T.StructType(
-        [df.schema[c] for c in g]
-        + [T.StructField("_pi", T.IntegerType()), T.StructField("prob", T.DoubleType()),
-           T.StructField("n", T.LongType()), T.StructField("_k", T.LongType()),
-           T.StructField("_frac", T.DoubleType()), T.StructField("_lo", T.DoubleType()),
-           T.StructField("_hi", T.DoubleType())])
-    result = _select_ranks(data, spark.createDataFrame(bracket_rows, schema), g)
-    return result
-
-
-def _result_schema(df: DataFrame, g: list[str]) -> T.StructType:
-    return T.StructType([df.schema[c] for c in g] + [
+            at = 0 if row["n"] <= FEW_VALUES else 2 * i + 2
+            open_.append((len(wanted), row["sketch"][at], row["sketch"][at + 1]))
+            wanted.append((tuple(row[c] for c in g), float(p), row["n"], (row["n"] - 1) * p))
+
+    found = {}
+    while open_:
+        intervals = [wanted[w][0] + (w, math.floor(wanted[w][3]) + 1, *_interval(low, high)) for w, low, high in open_]
+        open_ = []
+        for row in _ranges_of_ranks(data, intervals, g).collect():
+            if row["single"]:
+                found[row["_wanted"]] = row["low"], row["low"] if row["more"] else row["next"]
+            else:
+                open_.append((row["_wanted"], row["low"], row["high"]))
+
+    result = []
+    for w, (group, p, n, position) in enumerate(wanted):
+        # A group whose key has a NULL never joins its intervals.
+        if w in found:
+            value, following = found[w]
+            part = position - math.floor(position)
+            result.append(group + (p, n, value + part * (following - value) if part else value))
+    return spark.createDataFrame(result, T.StructType([df.schema[c] for c in g] + [
         T.StructField("prob", T.DoubleType()), T.StructField("n", T.LongType()),
-        T.StructField("quantile", T.DoubleType())])
-
-
-def _ranks_within(data: DataFrame, brackets: DataFrame, g: list[str]) -> DataFrame:
-    """One pass: per (group, probability) the count below the bracket and the
-    in-bracket values counted per distinct value, ranked by a running sum."""
-    # The bracket table has one row per group and probability; its size was
-    # collected above, so broadcasting it is safe.
-    joined = data.join(F.broadcast(brackets), g)
-    in_lo = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
-    in_hi = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
-    inside = in_lo & in_hi
-    counted = (joined.withColumn("_key", F.when(inside, F.col("_v")))
-               .groupBy(*g, "_pi", "prob", "n", "_k", "_frac", "_key")
-               .agg(F.count(F.lit(1)).alias("_c"), F.count_if(~in_lo).alias("_cb")))
-    group = Window.partitionBy(*g, "_pi")
-    ordered = group.orderBy(F.col("_key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counted.withColumn("_below", F.sum("_cb").over(group))
-              .withColumn("_inside", F.sum(F.when(F.col("_key").isNotNull(), F.col("_c")).otherwise(0)).over(group))
-              .withColumn("_cum", F.sum(F.when(F.col("_key").isNotNull(), F.col("_c")).otherwise(0)).over(ordered)
-                          + F.col("_below")))
-    k1 = F.col("_k")
-    k2 = F.least(F.col("_k") + 1, F.col("n"))
-    live = F.col("_key").isNotNull()
-    return ranked.groupBy(*g, "_pi", "prob", "n", "_frac").agg(
-        F.first("_below").alias("_below"), F.first("_inside").alias("_inside"),
-        F.min(F.when(live & (F.col("_cum") >= k1), F.col("_key"))).alias("_v1"),
-        F.min(F.when(live & (F.col("_cum") >= k2), F.col("_key"))).alias("_v2"))
-
-
-def _select_ranks(data: DataFrame, brackets: DataFrame, g: list[str]) -> DataFrame:
-    picked = _ranks_within(data, brackets, g).cache()
-    need_hi = F.least(F.col("_k2"), F.col("n"))
-    ok = ((F.col("_below") < F.col("_k1")) & (need_hi <= F.col("_below") + F.col("_inside"))
-          & F.col("_v1").isNotNull() & F.col("_v2").isNotNull())
-    ks = brackets.select(*g, "_pi", F.col("_k").alias("_k1"), (F.col("_k") + 1).alias("_k2"))
-    checked = picked.join(F.broadcast(ks), g + ["_pi"]).withColumn("_ok", ok)
-    good = checked.where(F.col("_ok"))
-    missed = checked.where(~F.col("_ok")).select(*g, "_pi")
-    if missed.limit(1).count() > 0:
-        # Widen the brackets that missed their ranks to the whole value range.
-        wide = (brackets.join(F.broadcast(missed), g + ["_pi"], "left_semi")
-                .withColumn("_lo", F.lit(None).cast("double")).withColumn("_hi", F.lit(None).cast("double")))
-        good = good.select(*picked.columns).unionByName(_ranks_within(data, wide, g))
-    value = F.when(F.col("_frac") == 0, F.col("_v1")).otherwise(
-        F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1")))
-    return good.select(*g, "prob", "n", value.alias("quantile"))
+        T.StructField("quantile", T.DoubleType())]))
+
+
+def _interval(low: float, high: float) -> tuple[float, float, float, float]:
+    """Finite bounds, a factor that keeps their difference finite, and the scaled width (1 for a single value)."""
+    limit = sys.float_info.max
+    low, high = (limit if math.isnan(x) else min(max(x, -limit), limit) for x in (low, high))
+    scale = 1.0 if math.isfinite(high - low) else 0.5
+    return low, high, scale, (high * scale - low * scale) or 1.0
+
+
+def _ranges_of_ranks(data: DataFrame, intervals: list[tuple], g: list[str]) -> DataFrame:
+    """The range that holds each wanted rank: its least and largest value, whether these are one (``single``), whether
+    it holds the following rank too (``more``), and the least value after it (``next``)."""
+    schema = T.StructType([data.schema[c] for c in g] + [
+        T.StructField("_wanted", T.IntegerType()), T.StructField("_rank", T.LongType()),
+        *[T.StructField(c, T.DoubleType()) for c in ("_low", "_high", "_scale", "_width")]])
+    table = data.sparkSession.createDataFrame(intervals, schema)
+    if len(intervals) <= BROADCAST_ROWS:
+        table = F.broadcast(table)
+    v = F.col("_v")
+    inside = F.floor((v * F.col("_scale") - F.col("_low") * F.col("_scale")) / F.col("_width") * RANGES)
+    # What is not finite has a range of its own at either end.
+    place = (F.when(F.isnan(v), RANGES + 2).when(v == math.inf, RANGES + 1).when(v == -math.inf, -2)
+             .when(v < F.col("_low"), -1).when(v > F.col("_high"), RANGES)
+             .otherwise(F.least(inside, F.lit(RANGES - 1))))
+    counts = (data.join(table, g).groupBy("_wanted", "_rank", place.alias("_place"))
+              .agg(F.count("*").alias("_count"), F.min("_v").alias("low"), F.max("_v").alias("high")))
+    # At most RANGES + 5 counts stand in one window, whatever the table's size.
+    ordered = Window.partitionBy("_wanted").orderBy("_place")
+    upto = F.sum("_count").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    return (counts.withColumn("_upto", upto).withColumn("next", F.lead("low").over(ordered))
+            .where((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_count") < F.col("_rank")))
+            .select("_wanted", "low", "high", (F.col("low") == F.col("high")).alias("single"),
+                    (F.col("_upto") > F.col("_rank")).alias("more"), "next"))
 
 
 def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:

@@ -50,8 +50,7 @@ def population_stability(train_long: DataFrame, scored_long: DataFrame) -> DataF
     edges = decile_edges(train_long)
     both = (train_long.select("feature", "value", F.lit(1).alias("_train"))
             .unionByName(scored_long.select("feature", "value", F.lit(0).alias("_train"))))
-    # One row of at most nine edges per feature: small by construction.
-    binned = both.join(F.broadcast(edges), "feature").withColumn(
+    binned = both.join(edges, "feature").withColumn(
         "bin", F.size(F.filter("edges", lambda e: e < F.col("value"))))
     counts = binned.groupBy("feature", "bin").agg(
         F.count_if(F.col("_train") == 1).alias("_nt"), F.count_if(F.col("_train") == 0).alias("_ns"))

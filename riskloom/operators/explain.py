@@ -202,6 +202,58 @@ def adverse_action_reasons(attr: DataFrame, reasons: DataFrame, key: str = "SK_I
         key, F.col("reason_rank").cast("int"), "reason_code", "feature", "contribution", "reason_text")
 
 
+def top_reasons(contributions: np.ndarray, texts: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each rank the rows that have a reason there and which one.
+
+    Column j of ``contributions`` belongs to reason j, whose text has number ``texts[j]``.  Each text is given once,
+    for its largest positive contribution; the first column wins a tie.
+    """
+    left = np.where(contributions > 0, contributions, -np.inf)
+    picks = []
+    for _ in range(min(count, left.shape[1])):
+        best = left.argmax(axis=1)
+        rows = np.flatnonzero(left[np.arange(len(left)), best] > 0)
+        picks.append((rows, best[rows]))
+        left[texts[None, :] == texts[best][:, None]] = -np.inf
+    return picks
+
+
+def decline_reasons(df: DataFrame, key: str, feature_cols: list[str], feature_names: list[str],
+                    ensemble: TreeEnsemble, reasons: DataFrame, max_reasons: int = 4) -> DataFrame:
+    """The rows of ``adverse_action_reasons``, chosen where the contributions are computed.
+
+    At most ``max_reasons`` rows for each row of ``df`` leave the tasks, however many features the model has.
+    """
+    spark = df.sparkSession
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # No feature gives an applicant more than max_reasons texts, so that many for each model feature are enough.
+    by_code = Window.partitionBy("feature").orderBy("reason_code", "reason_text")
+    known = (reasons.where(F.col("feature").isin(list(feature_names)))
+             .groupBy("feature", "reason_text").agg(F.min("reason_code").alias("reason_code"))
+             .withColumn("place", F.row_number().over(by_code)).where(F.col("place") <= max_reasons)
+             .orderBy("reason_code", "feature", "reason_text").collect())
+    codes, features, texts = (np.array([r[c] for r in known], dtype=object)
+                              for c in ("reason_code", "feature", "reason_text"))
+    columns = np.array([feature_names.index(f) for f in features], dtype=int)
+    numbers = {text: i for i, text in enumerate(dict.fromkeys(texts))}
+    text_numbers = np.array([numbers[t] for t in texts], dtype=int)
+    shared = spark.sparkContext.broadcast(list(ensemble.leaves))
+    n_features = int(ensemble.n_features)
+
+    def explain(batches):
+        for pdf in batches:
+            if pdf.empty or not len(columns):
+                continue
+            phi = tree_shap(shared.value, n_features, pdf[feature_cols].to_numpy(dtype=float))[:, columns]
+            for rank, (rows, which) in enumerate(top_reasons(phi, text_numbers, max_reasons), 1):
+                yield pd.DataFrame({key: pdf[key].to_numpy()[rows], "reason_rank": rank, "reason_code": codes[which],
+                                    "feature": features[which], "contribution": phi[rows, which],
+                                    "reason_text": texts[which]})
+
+    return df.select(key, *feature_cols).mapInPandas(
+        explain, f"{key} long, reason_rank int, reason_code string, feature string, contribution double, reason_text string")
+
+
 def reason_coverage(given: DataFrame, declined: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
     """Audit of decline reasons: one row per reason text given to at least one applicant.
 

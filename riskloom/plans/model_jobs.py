@@ -381,10 +381,10 @@ def _scores_and_reasons(spark: SparkSession, data_dir: str, model_dir: str | Non
     scored = exported.score(read_table(spark, data_dir, "application_test")).select(
         KEY, "features", "score", *columns).checkpoint(eager=True)
     trees = _ensemble(spark, exported.model, len(columns))
-    attr = explain.attributions(scored.where(F.col("score") >= APPROVAL_THRESHOLD), KEY, columns,
-                                exported.preparation.feature_names, trees)
-    reasons = read_table(spark, data_dir, "reason_codes")
-    return scored.select(KEY, "score"), explain.adverse_action_reasons(attr, reasons, KEY, REASONS_PER_APPLICANT)
+    reasons = explain.decline_reasons(
+        scored.where(F.col("score") >= APPROVAL_THRESHOLD), KEY, columns, exported.preparation.feature_names, trees,
+        read_table(spark, data_dir, "reason_codes"), REASONS_PER_APPLICANT)
+    return scored.select(KEY, "score"), reasons
 
 
 def adverse_action_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None,

@@ -130,6 +130,28 @@ def test_reason_coverage_counts_applicants_per_text_and_overall(spark):
     assert all(r["declined"] == 4 and r["covered_share"] == pytest.approx(0.75) for r in rows.values())
 
 
+def test_reasons_chosen_inside_the_kernel_equal_those_of_the_attribution_table(spark):
+    rng = np.random.default_rng(6)
+    names = [f"f{k}" for k in range(6)]
+    # Made-up trees of one split each; features 4 and 5 always contribute the same.
+    leaves = [leaf for k in range(6) for leaf in (
+        (0.5 + min(k, 4), np.array([k]), np.array([-np.inf]), np.array([0.0]), np.array([0.5])),
+        (-0.5, np.array([k]), np.array([0.0]), np.array([np.inf]), np.array([0.5])))]
+    trees = explain.TreeEnsemble(leaves, 0.0, 6)
+    x = rng.normal(size=(200, 6))
+    x[:, 5] = x[:, 4]
+    data = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)],
+                                 "k long, " + ", ".join(f"{n} double" for n in names))
+    # Made-up reasons: texts shared by features, several for one feature, and a repeated row.
+    reasons = spark.createDataFrame(
+        [("R1", "f0", "a"), ("R2", "f1", "a"), ("R3", "f2", "b"), ("R4", "f5", "c"), ("R5", "f4", "d"), ("R6", "f4", "e"),
+         ("R6", "f4", "e"), ("R7", "f4", "a"), ("R8", "gone", "f")], "reason_code string, feature string, reason_text string")
+    for count in (1, 2, 4):
+        table = explain.adverse_action_reasons(explain.attributions(data, "k", names, names, trees), reasons, "k", count)
+        chosen = explain.decline_reasons(data, "k", names, names, trees, reasons, count)
+        assert sorted(chosen.collect()) == sorted(table.select(chosen.columns).collect())
+
+
 def test_projection_ranks_split_a_value_held_by_a_third_of_rows(spark, monkeypatch):
     monkeypatch.setattr(resample, "RANK_BUCKET_ROWS", 100)
     rng = np.random.default_rng(5)

@@ -102,15 +102,37 @@ def test_test_rows_never_change_fitted_state(spark, sf0001):
     assert all(m is None or not math.isnan(m) for m in a.medians.values())
 
 
-def test_quantile_bracket_that_misses_is_widened(spark):
-    from riskloom.functions.stats import _select_ranks
-    data = spark.createDataFrame([(0, float(v)) for v in range(1, 101)], "_g int, _v double")
-    # A deliberately wrong bracket around the median of 1..100 (50.5).
-    brackets = spark.createDataFrame([(0, 0, 0.5, 100, 50, 0.5, 80.0, 90.0)],
-                                     "_g int, _pi int, prob double, n bigint, _k bigint, _frac double, "
-                                     "_lo double, _hi double")
-    got = _select_ranks(data, brackets, ["_g"]).collect()
-    assert len(got) == 1 and got[0]["quantile"] == 50.5
+def test_quantile_interval_that_misses_its_rank_moves_there(spark, monkeypatch):
+    # Few ranges and a first interval far from most ranks: every quantile needs several counts.
+    interval, asked = stats._interval, []
+
+    def first_elsewhere(low, high):
+        asked.append(low)
+        return interval(80.0, 90.0) if len(asked) <= 4 else interval(low, high)
+
+    monkeypatch.setattr(stats, "RANGES", 4)
+    monkeypatch.setattr(stats, "_interval", first_elsewhere)
+    data = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")
+    got = {r["prob"]: r["quantile"] for r in stats.exact_quantiles(data, [], "v", [0.0, 0.5, 0.9, 1.0]).collect()}
+    assert got == {0.0: 1.0, 0.5: 50.5, 0.9: pytest.approx(90.1), 1.0: 100.0}
+
+
+def test_quantiles_of_values_of_every_size(spark):
+    import numpy as np
+    rng = np.random.default_rng(8)
+    groups = {
+        "wide": np.concatenate([10.0 ** rng.uniform(-300, 300, 1500), -10.0 ** rng.uniform(-300, 300, 1500)]),
+        "ties": np.concatenate([np.full(2000, 7.0), rng.normal(7, 1e-9, 500)]), "one": np.array([3.0]),
+        "ends": np.array([-np.inf, -1.7e308, 1.0, 1.7e308, np.inf]), "tiny": np.array([0.0, 5e-324, 1e-323])}
+    rows = [(name, float(v)) for name, values in groups.items() for v in values] + [("one", None), ("none", None)]
+    got = stats.exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", [0.25, 0.5, 0.75]).collect()
+    assert len(got) == 3 * len(groups)
+    for r in got:
+        values = np.sort(groups[r["g"]])
+        at = (len(values) - 1) * r["prob"]
+        low, part = values[int(at)], at % 1
+        assert r["n"] == len(values)
+        assert r["quantile"] == (low + part * (values[int(at) + 1] - low) if part else low)
 
 
 def test_csv_reader_nulls_pandas_tokens_and_keeps_xna(spark, tmp_path):

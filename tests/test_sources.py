@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,30 @@ def test_correlation_of_rows_far_from_the_mean(spark):
     assert result.pair_rows == 5 and math.isclose(result.r, -1.0)
 
 
+def test_correlations_of_many_columns_with_gaps(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 12)) * 10.0 ** np.arange(12) + 1e6
+    x[:, 1] = x[:, 0] * 2
+    x[rng.random(x.shape) < 0.3] = np.nan
+    x[:, 2] = 0.1                                              # constant
+    x[:, 3] = np.where(np.isnan(x[:, 4]), np.arange(400), 0.1)  # constant wherever column 4 has a value
+    x[1:, 5] = np.nan                                          # one value
+    names = [f"c{k:02}" for k in range(12)]
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in x]
+    table = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names)).repartition(3)
+    got = pairwise_correlations(table, names).collect()
+    assert len(got) == 66
+    for r in got:
+        a, b = x[:, names.index(r.column_a)], x[:, names.index(r.column_b)]
+        both = ~np.isnan(a) & ~np.isnan(b)
+        a, b = a[both], b[both]
+        assert r.pair_rows == len(a)
+        if len(a) < 2 or np.ptp(a) == 0 or np.ptp(b) == 0:
+            assert r.r is None
+        else:
+            assert math.isclose(r.r, np.corrcoef(a, b)[0, 1], abs_tol=1e-9)
+
+
 def test_cluster_needs_a_shared_folder():
     class Context:
         master = "spark://host:7077"
