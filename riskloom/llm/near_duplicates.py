@@ -1,9 +1,10 @@
 """SimHash near-duplicate groups, found with vantage-point trees.
 
 Each text gets a 64-bit fingerprint of its word shingles.  Only distinct fingerprints are compared.  Two of
-them that differ in at most four bits agree in one of five blocks of bits, so fingerprints meet in cells of
-equal blocks.  A cell with many fingerprints is cut into shards by their Hamming distance to a fixed vantage
-point: by the triangle inequality, close fingerprints lie in the same ring or in rings at most four apart,
+them that differ in at most four bits agree in one of five blocks of bits, in two of six, in three of seven and
+so on, so fingerprints meet in cells of equal blocks.  The more fingerprints there are, the more blocks must
+agree, so that cells stay small: 5 cells for each of up to 7 million fingerprints, 15 for each of up to 2 billion.
+A cell that still has many fingerprints is cut into shards by their Hamming distance to a fixed vantage point: by the triangle inequality, close fingerprints lie in the same ring or in rings at most four apart,
 so each fingerprint is also sent as a query to the shards that its own search radius overlaps.  Each shard
 is searched exactly with a vantage-point tree, whose branches the same inequality prunes.
 
@@ -14,6 +15,7 @@ give thousands of links, not millions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -147,12 +149,23 @@ class Shard:
         return self.nodes[linked], self.nodes[self.labels[linked]]
 
 
+def block_masks(count: int, bits: int, shard_size: int) -> list[int]:
+    """Masks of which one at least hides all differences of two fingerprints at most ``bits`` apart.
+
+    Each keeps so many bits that ``count`` evenly spread fingerprints make cells of a quarter shard at most.
+    """
+    agreeing = 1
+    while count > max(1, shard_size // 4) << 64 * agreeing // (bits + agreeing) and agreeing + bits < 64:
+        agreeing += 1
+    cuts = [round(i * 64 / (bits + agreeing)) for i in range(bits + agreeing + 1)]
+    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    return [sum(chosen) for chosen in combinations(blocks, agreeing)]
+
+
 def shard_rows(prints: DataFrame, bits: int, shard_size: int) -> DataFrame:
     """Send ``fingerprint`` and ``node`` to shards: ``shard``, ``home``, ``fingerprint``, ``node``."""
-    n_blocks = bits + 1
-    cuts = [round(i * 64 / n_blocks) for i in range(n_blocks + 1)]
-    blocks = F.array(*[F.shiftrightunsigned("fingerprint", a).bitwiseAND((1 << (b - a)) - 1)
-                       for a, b in zip(cuts, cuts[1:])])
+    masks = np.array(block_masks(prints.count(), bits, shard_size), np.uint64).view(np.int64).tolist()
+    blocks = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks])
     cells = (prints.select("fingerprint", "node", F.posexplode(blocks).alias("block", "value"))
              .select("fingerprint", "node", F.xxhash64("block", "value").alias("cell")))
     large = (cells.groupBy("cell").count().where(F.col("count") > shard_size)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from riskloom.llm import benchmark_overlap, near_duplicates, repeated_passages, suffix_repeats
 
@@ -77,7 +78,15 @@ def test_fingerprint_by_definition():
         assert near_duplicates.fingerprint(text.encode()) == expected
 
 
-def test_links_connect_all_close_fingerprints(spark):
+def test_shard_rows_stay_level_as_fingerprints_double(spark):
+    shares = []
+    for count in (1 << 14, 1 << 15, 1 << 16, 1 << 17):
+        prints = spark.range(count).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("node"))
+        shares.append(near_duplicates.shard_rows(prints, 4, 4).count() / count)
+    assert max(shares) < 1.1 * min(shares) and max(shares) < 17
+
+
+def test_links_connect_all_close_fingerprints(spark, monkeypatch):
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
     prints = {int(c) for c in centres}
@@ -98,7 +107,11 @@ def test_links_connect_all_close_fingerprints(spark):
             low, high = sorted((root(a), root(int(b))))
             parent[high] = low
     rows = spark.createDataFrame([(int(v), k) for k, v in enumerate(values.view(np.int64))], "fingerprint long, node long")
-    for shard_size in (4096, 20):
+    masks = near_duplicates.block_masks
+    for shard_size, corpus_size, cells in ((4096, 0, 5), (20, 0, 5), (4096, 10**8, 15), (20, 10**8, 35)):
+        # Cells as for a corpus of this many fingerprints.
+        monkeypatch.setattr(near_duplicates, "block_masks", lambda count, *rest: masks(max(count, corpus_size), *rest))
+        assert len(near_duplicates.block_masks(1, 4, shard_size)) == cells
         links = near_duplicates.near_links(rows, shard_size=shard_size)
         groups = dict(map(tuple, near_duplicates.connected_components(links).collect()))
         assert [groups.get(k, k) for k in range(len(values))] == [root(k) for k in range(len(values))]
