@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import flag
+from riskloom.functions.positions import numbered_within
 
 SCORE_BUCKETS = 1024
 
@@ -148,18 +149,13 @@ def approval_disparity(rates: DataFrame) -> DataFrame:
 def risk_bands(scored: DataFrame, key: str, label: str = "label", score: str = "score", bands: int = 10) -> DataFrame:
     """Equal-sized bands of rows, riskiest first, with predicted and observed rates.
 
-    Rows are ordered by falling score, ties by key.  Score buckets give each
-    row its place without sorting all rows in one task.
+    Rows are ordered by falling score, ties by key.  They are numbered in ranges of that order, so a score that many
+    rows share is spread over several tasks.
     """
-    rows = with_ordered_buckets(scored.select(key, label, score), score, "_b", SCORE_BUCKETS)
-    # One row per score bucket.
-    counts = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    riskier = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(riskier), F.lit(0)).alias("_off"),
-                            F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    place = F.row_number().over(Window.partitionBy("_b").orderBy(F.desc(score), key)) - 1
-    placed = rows.join(offsets, "_b").withColumn("_place", F.col("_off") + place)
-    found = placed.groupBy(F.expr(f"int({bands} * _place div _total) + 1").alias("band")).agg(
+    total = max(1, scored.count())
+    placed = numbered_within(scored.select(key, label, score, F.lit(0).alias("_all")), "_all",
+                             [F.desc(score), F.col(key)], "_place")
+    found = placed.groupBy(F.expr(f"int({bands} * (_place - 1) div {total}) + 1").alias("band")).agg(
         F.count(F.lit(1)).alias("applicants"), F.count_if(F.col(label) == 1).alias("defaulters"),
         F.min(score).alias("min_probability"), F.max(score).alias("max_probability"),
         F.avg(score).alias("mean_probability"))

@@ -201,8 +201,10 @@ class FeaturePreparation:
         self.numeric_inputs = [c for c in kept if is_numeric(kept_types[c])]
         text = [c for c in kept if isinstance(kept_types[c], T.StringType)]
         self.vocabulary = fit_vocabulary(engineered, text)
-        with_history = hist.attach_history(engineered.select(KEY, *self.numeric_inputs), rollups)
+        # The medians take several passes; the join runs once.
+        with_history = hist.attach_history(engineered.select(KEY, *self.numeric_inputs), rollups).cache()
         self.medians = stats.column_medians(with_history, self.numeric_inputs + self.history_columns)
+        with_history.unpersist()
         engineered.unpersist()
         self.feature_names = (self.numeric_inputs + [n for _, _, n in one_hot_columns(self.vocabulary)]
                               + self.history_columns)
