@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from riskloom.operators import models
 from riskloom.plans import model_jobs, preparation_jobs
 from riskloom.sources.tables import read_table
 
@@ -53,3 +55,15 @@ def test_offers_are_the_largest_approved_loans(spark, sf001, features_dir, tmp_p
             assert offer.offer_percent != percent or offer.offer_probability == pytest.approx(scores[key])
             assert offer.offer_percent >= percent or scores[key] >= 0.15
     assert all(r.offer_amount == pytest.approx(r.requested_amount * r.offer_percent / 100) for r in made.values())
+
+
+def test_a_forest_grown_in_parts_votes_with_all_its_trees(spark, monkeypatch):
+    rows = spark.range(600).select(F.col("id"), (F.col("id") % 3 == 0).cast("double").alias("label"),
+                                   (F.col("id") % 3).cast("double").alias("a"), F.rand(1).alias("b"))  # made up for the test
+    rows = models.assemble(rows, ["a", "b"]).checkpoint()
+    grown, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, *a: grown.append((self.getNumTrees(), self.getSeed())) or fit(self, *a))
+    monkeypatch.setattr(models, "FOREST_ROWS", 2400)
+    scored = models.fit_and_score(models.random_forest(10), rows, rows.unionByName(rows)).collect()
+    assert [trees for trees, _ in grown] == [4, 4, 2] and len({seed for _, seed in grown}) == 3
+    assert len(scored) == 1200 and all(0 <= r.score <= 1 and (r.score > 0.5) == (r.label == 1) for r in scored)
