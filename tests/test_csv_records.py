@@ -4,7 +4,9 @@ import csv
 import io
 import random
 
-from riskloom.sources.csv_records import csv_records, parsed_records
+import pyarrow as pa
+
+from riskloom.sources.csv_records import _count_in_blocks, csv_records, parsed_records
 from riskloom.sources.tables import read_table
 
 
@@ -37,3 +39,13 @@ def test_records_of_another_length_are_marked(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a,b\n1,2\n3\n\n4,5,6\n,\n")
     found = parsed_records(csv_records(spark, str(tmp_path / "t.csv"))).collect()
     assert {(r.record_text, r.damaged_record) for r in found} == {("1,2", False), ("3", True), ("4,5,6", True), (",", False)}
+
+
+def test_lines_are_counted_across_batches_and_anew_in_each_block():
+    # Made up for the test: a quoted text runs from the second line into the third, another into the next block.
+    rows = [("f", 0, 0, "a", 0), ("f", 0, 1, 'b"', 1), ("f", 0, 2, '"', 1), ("f", 0, 3, '"c', 1), ("f", 9, 4, 'd"', 1), ("g", 9, 5, "e", 0)]
+    table = pa.table(list(map(pa.array, zip(*rows))), names=["file", "block", "line", "value", "quotes"])
+    for size in (1, 3, 6):
+        found = pa.Table.from_batches(_count_in_blocks(iter(table.to_batches(max_chunksize=size))))
+        assert found["above"].to_pylist() == [0, 0, 1, 2, 0, 0]
+        assert found["if_outside"].to_pylist() == [1, 2, 2, 3, 1, 1] and found["if_inside"].to_pylist() == [0, 0, 1, 1, 0, 0]
