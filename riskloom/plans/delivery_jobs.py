@@ -17,24 +17,33 @@ from riskloom.sources.tables import RAW_TABLES, TABLE_SCHEMAS, read_csv_table, r
 def column_contents(table: DataFrame) -> DataFrame:
     """Per column: rows, missing values, distinct values and the sum of its numbers or text lengths.
 
-    Numbers are compared by value and text exactly.  Rows are counted per value before anything is
-    added up, so a value that most rows share costs one row per partition.
+    Numbers are compared by value and text exactly.  Only different values are exchanged between tasks, numbers as
+    numbers; all else is added up where the rows are.
     """
-    def cell(field: T.StructField):
-        value, text = F.col(f"`{field.name}`"), isinstance(field.dataType, T.StringType)
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            value = value + F.lit(0.0)  # -0.0 becomes 0.0
-        return F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"),
-                        (F.char_length(value) if text else value).cast("double").alias("content"))
-
-    values = (table.select(F.inline(F.array(*map(cell, table.schema.fields))))
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"), F.first("content").alias("content")))
-    found = values.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing_count"),
-        F.count("value").alias("distinct_values"), F.sum(F.col("content") * F.col("n")).alias("content_total"))
-    # A table without rows still has its columns.
-    names = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
-    return names.join(found, "column_name", "left").fillna(0, ["row_count", "missing_count", "distinct_values"])
+    fields = table.schema.fields
+    kinds = {T.DoubleType: "number", T.FloatType: "number", T.LongType: "whole", T.IntegerType: "whole"}
+
+    def content(field: T.StructField) -> F.Column:
+        value = F.col(f"`{field.name}`")
+        return (F.char_length(value) if isinstance(field.dataType, T.StringType) else value).cast("double")
+
+    def cell(at: int, field: T.StructField) -> F.Column:
+        own = kinds.get(type(field.dataType), "text")
+        return F.struct(F.lit(at).alias("at"), *[
+            (F.col(f"`{field.name}`") if kind == own else F.lit(None)).cast(to).alias(kind)
+            for kind, to in (("whole", "long"), ("number", "double"), ("text", "string"))])
+
+    different = (table.select(F.inline(F.array(*[cell(at, f) for at, f in enumerate(fields)])))
+                 .where("whole is not null or number is not null or text is not null")
+                 .distinct().groupBy("at").agg(F.count("*").alias("distinct_values")))
+    sums = table.agg(F.count("*").alias("rows"), *[F.struct(F.count(f"`{f.name}`").alias("filled"), F.sum(content(f)).alias("total"))
+                                                   .alias(f"c{at}") for at, f in enumerate(fields)])
+    found = sums.select(F.inline(F.array(*[F.struct(
+        F.lit(at).alias("at"), F.lit(f.name).alias("column_name"), F.col("rows").alias("row_count"),
+        (F.col("rows") - F.col(f"c{at}.filled")).alias("missing_count"), F.col(f"c{at}.total").alias("content_total"))
+        for at, f in enumerate(fields)])))
+    return found.join(different, "at", "left").select(
+        "column_name", "row_count", "missing_count", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "content_total")
 
 
 def load_csv_delivery(spark: SparkSession, delivery_dir: str, out_dir: str | None = None) -> DataFrame:

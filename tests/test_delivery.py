@@ -37,3 +37,11 @@ def test_absent_column_stops_the_load(spark, sf0001, tmp_path):
     with pytest.raises(ValueError, match="DAYS_CREDIT"):
         load_csv_delivery(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_numbers_are_exchanged_as_numbers_without_column_names(spark):
+    table = spark.createDataFrame([(2 ** 53, 0.5, "1"), (2 ** 53 + 1, float("nan"), "1.0")], "n long, x double, t string")
+    found = column_contents(table)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(at" in plan and "hashpartitioning(column_name" not in plan
+    assert {r.column_name: r.distinct_values for r in found.collect()} == {"n": 2, "x": 2, "t": 2}
