@@ -6,23 +6,41 @@ id let a reader skip stripes, and stripes can be read in parallel.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riskloom.llm.support import read_table, ship_file, tokenizer_file
 from riskloom.session import scratch_path
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 END_OF_DOCUMENT = 1
-KEPT_PIECES = 800_000
+KEPT_PIECES = 700_000
 PIECES_PER_CALL = 64
+ROWS_PER_CALL = 2048
 STORE_SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
+# Settings of tokenizers that ignore case and cut text into words, and how these cut plain pieces in lower case.
+NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+PRE_TOKENIZER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch
+WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+WORD_END = "</w>"
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -36,23 +54,94 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
-        pieces = [text.split() for text in texts]
+        self.known: dict[str, bytes] = {}
+        self.words = WordEncoder(self.tokenizer) if WordEncoder.suits(self.tokenizer) else None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all UTF-8 texts in one array, and the place where each text starts in it, with the end."""
+        pieces = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        each = pieces.flatten().dictionary_encode()
+        distinct = each.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
-        new = [piece.decode() for piece in set(chain.from_iterable(pieces)).difference(self.known)]
-        groups = [new[at:at + PIECES_PER_CALL] for at in range(0, len(new), PIECES_PER_CALL)]
+        found = list(map(self.known.get, distinct))
+        new = self._encode_pieces([piece for piece, ids in zip(distinct, found) if ids is None])
+        self.known.update(new)
+        found = [new[piece] if ids is None else ids for piece, ids in zip(distinct, found)]
+        ids = pa.array(found, pa.large_binary()).take(each.indices)
+        _, limits, values = ids.buffers()
+        limits = np.frombuffer(limits, np.int64, len(ids) + 1) // 4
+        values = np.frombuffer(values, "<u4", limits[-1]) if limits[-1] else np.zeros(0, "<u4")
+        return values, limits[pieces.offsets.to_numpy()]
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece as little-endian unsigned 32-bit integers."""
+        found, pieces = {"": b""}, list(filter(None, pieces))
+        if self.words:
+            plain, pieces = self.words.divide(pieces)
+            found.update(zip(plain, self.words.encode(plain)))
+        groups = [pieces[at:at + PIECES_PER_CALL] for at in range(0, len(pieces), PIECES_PER_CALL)]
         encoded = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
         for group, encoding in zip(groups, encoded):
             # Offsets tell which piece a token comes from.
             limits = np.cumsum([0, *(len(piece) + 1 for piece in group)])
             tokens = np.searchsorted([start for start, _ in encoding.offsets], limits).tolist()
             ids = np.array(encoding.ids, "<u4").tobytes()
-            self.known.update((piece.encode(), ids[4 * a:4 * b]) for piece, a, b in zip(group, tokens, tokens[1:]))
-        return [b"".join(map(self.known.__getitem__, row)) for row in pieces]
+            found.update((piece, ids[4 * a:4 * b]) for piece, a, b in zip(group, tokens, tokens[1:]))
+        return found
+
+
+class WordEncoder:
+    """Encodes pieces of printable ASCII and Western letters word by word, for tokenizers with the settings above.
+
+    Such text is already in normal form, so the tokenizer's model gets the words in lower case as they are.  Their ids
+    are kept: a word recurs in other cases and beside other punctuation.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        from tokenizers import Tokenizer, pre_tokenizers
+        self.model = Tokenizer(tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.special = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {}
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        settings = json.loads(tokenizer.to_str())
+        return ([settings["normalizer"], settings["pre_tokenizer"]] == [NORMALIZER, PRE_TOKENIZER]
+                and settings["model"]["type"] == "BPE" and settings["model"]["end_of_word_suffix"] == WORD_END
+                and not settings["model"]["dropout"])
+
+    def divide(self, pieces: list[str]) -> tuple[list[str], list[str]]:
+        """The pieces that can be encoded here, and the others."""
+        plain, others = [], []
+        for piece in pieces:
+            (plain if PLAIN(piece) else others).append(piece)
+        text = " ".join(plain).lower()
+        for token in self.special:
+            if token in text:
+                others += [piece for piece in plain if token in piece.lower()]
+                plain = [piece for piece in plain if token not in piece.lower()]
+        return plain, others
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as little-endian unsigned 32-bit integers."""
+        rows = [WORDS.findall(piece) for piece in map(str.lower, pieces)]
+        if len(self.known) > KEPT_PIECES:
+            self.known.clear()
+        new = list(set(chain.from_iterable(rows)).difference(self.known))
+        groups = [" ".join(new[at:at + PIECES_PER_CALL]) for at in range(0, len(new), PIECES_PER_CALL)]
+        encoded = self.model.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), "<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        ids = ids.tobytes()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(new, [0, *ends][:len(ends)], ends, strict=True))
+        known = self.known
+        return [known[row[0]] if len(row) == 1 else b"".join([known[word] for word in row]) for row in rows]
 
 
 def worker_encoder(path: str) -> PieceEncoder:
@@ -70,21 +159,20 @@ def write_token_store(documents: DataFrame, tokenizer_path: str, path: str,
     their texts; null ids come first.  Only ``doc_id`` and ``text`` are read.
     """
     name = ship_file(documents.sparkSession, tokenizer_path)
-    end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(SparkFiles.get(name))
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                rows = batch.slice(at, 512)
-                ids = [x + end for x in encoder.encode([t or b"" for t in rows.column(1).to_pylist()])]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                limits = np.concatenate([[0], np.cumsum(sizes)])
+            for at in range(0, batch.num_rows, ROWS_PER_CALL):
+                rows = batch.slice(at, ROWS_PER_CALL)
+                ids, limits = encoder.encode(rows.column(1))
+                ids = np.insert(ids, limits[1:], end_id)
+                limits = limits + np.arange(len(limits))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(ids), part, np.int32)), rows.column(0),
-                    pa.array(start + limits[:-1]), pa.array(sizes),
-                    pa.ListArray.from_arrays(limits.astype(np.int32), np.frombuffer(b"".join(ids), "<i4"))],
+                    pa.array(np.full(len(rows), part, np.int32)), rows.column(0),
+                    pa.array(start + limits[:-1]), pa.array(np.diff(limits)),
+                    pa.ListArray.from_arrays(limits.astype(np.int32), ids.view("<i4"))],
                     ["part", "doc_id", "start_in_part", "n_tokens", "ids"])
                 start += int(limits[-1])
 

@@ -1,11 +1,13 @@
 """Text operators against brute force, the tokenizer library and made-up pages."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,6 +45,25 @@ def test_token_store_round_trip(spark, tmp_path):
     assert token_store.read_token_store(spark, store, [3]).count() == 1
 
 
+def test_words_are_encoded_once():
+    path = tokenizer_file("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), token_store.PieceEncoder(path)
+    rng = random.Random(3)
+    # Made-up texts of parts that cut, join or change each other.
+    parts = ["'s", "'", "DON'T", "ll", "Re", "!!", ".", "12", "É", "E\u0301", "\u0331", "H", "ß", "×", "µ", "İ", "漢", "\x01", "\x7f",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "</w>", " ", "\n", "\t ", "\xa0"]
+    texts = [None, *ODD, *("".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(3000))]
+    ids, limits = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(limits, limits[1:])] == [
+        library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    encoder = token_store.PieceEncoder(path)
+    encoder.encode(pa.array(["Lantern lantern, LANTERN!", "(lantern) 'Lantern"]))
+    assert sorted(encoder.words.known) == ["!", "'", "(", ")", ",", "lantern"]
+    for texts in (["(LANTERN)"], [None], []):  # no new words
+        ids, limits = encoder.encode(pa.array(texts, pa.string()))
+        assert ids.tolist() == library.encode("".join(t or "" for t in texts), add_special_tokens=False).ids
+
+
 def test_boundaries_across_blocks(spark, tmp_path):
     files = {"a": [5, 6, 0, 0, 7, 8, 9, 9, 9, 9, 9, 0, 4], "b": [], "c": [0], "d": [3, 3]}
     for name, ids in files.items():
